@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlens.plans import analyses, cleaning, places
+from stationlens.plans import acquisition, analyses, cleaning, climate, dimensions, places, stations
 from stationlens.sources import landing
 from stationlens.tables import Inputs
 
@@ -124,3 +124,136 @@ def longest_streak_per_place(spark: SparkSession, root: str) -> DataFrame:
 
 def dry_spells_per_year(spark: SparkSession, root: str) -> DataFrame:
     return analyses.dry_spells_per_year(_capital_days(Inputs(spark, root)))
+
+
+# Station audits --------------------------------------------------------------
+
+def station_reporting_runs(spark: SparkSession, root: str) -> DataFrame:
+    return stations.station_reporting_runs(_curated(Inputs(spark, root)))
+
+
+def station_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return stations.station_gaps(_curated(Inputs(spark, root)))
+
+
+def station_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return stations.station_coverage(_curated(Inputs(spark, root)))
+
+
+def measure_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return stations.measure_completeness(cleaning.upsert_observations(Inputs(spark, root).landed_obs))
+
+
+def observation_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return stations.observation_revisions(cleaning.typed_observations(Inputs(spark, root).landed_obs))
+
+
+def orphan_observations(spark: SparkSession, root: str) -> DataFrame:
+    t = Inputs(spark, root)
+    return stations.orphan_observations(_curated(t), t.station_links, t.station_catalog)
+
+
+def landing_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return stations.landing_inventory(Inputs(spark, root).landed_obs)
+
+
+def archive_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = Inputs(spark, root)
+    return stations.archive_reconciliation(cleaning.upsert_observations(t.landed_obs), t.provider_daily)
+
+
+# Climate summaries -----------------------------------------------------------
+
+def _daily(t: Inputs) -> DataFrame:
+    return climate.daily_rows(cleaning.upsert_observations(t.landed_obs), t.station_links, t.capital_seed)
+
+
+def monthly_climate(spark: SparkSession, root: str) -> DataFrame:
+    return climate.monthly_climate(_daily(Inputs(spark, root)))
+
+
+def yearly_climate(spark: SparkSession, root: str) -> DataFrame:
+    return climate.yearly_climate(_daily(Inputs(spark, root)))
+
+
+def climate_normals(spark: SparkSession, root: str) -> DataFrame:
+    return climate.climate_normals(_daily(Inputs(spark, root)))
+
+
+def record_extremes_per_place(spark: SparkSession, root: str) -> DataFrame:
+    return climate.record_extremes_per_place(_daily(Inputs(spark, root)))
+
+
+def calendar_day_records(spark: SparkSession, root: str) -> DataFrame:
+    return climate.calendar_day_records(_daily(Inputs(spark, root)))
+
+
+def heat_waves(spark: SparkSession, root: str) -> DataFrame:
+    return climate.heat_waves(_daily(Inputs(spark, root)))
+
+
+def degree_days(spark: SparkSession, root: str) -> DataFrame:
+    return climate.degree_days(_daily(Inputs(spark, root)))
+
+
+def rolling_precipitation(spark: SparkSession, root: str) -> DataFrame:
+    return climate.rolling_precipitation(cleaning.upsert_observations(Inputs(spark, root).landed_obs))
+
+
+def fog_share_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return climate.fog_share_by_month(_daily(Inputs(spark, root)))
+
+
+def hottest_place_per_year(spark: SparkSession, root: str) -> DataFrame:
+    return climate.hottest_place_per_year(_daily(Inputs(spark, root)))
+
+
+def pressure_drops(spark: SparkSession, root: str) -> DataFrame:
+    return climate.pressure_drops(cleaning.upsert_observations(Inputs(spark, root).landed_obs))
+
+
+def temperature_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return climate.temperature_anomalies(_daily(Inputs(spark, root)))
+
+
+def snow_seasons(spark: SparkSession, root: str) -> DataFrame:
+    return climate.snow_seasons(_daily(Inputs(spark, root)))
+
+
+def frost_dates(spark: SparkSession, root: str) -> DataFrame:
+    return climate.frost_dates(_daily(Inputs(spark, root)))
+
+
+def fill_short_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return climate.fill_short_gaps(cleaning.upsert_observations(Inputs(spark, root).landed_obs))
+
+
+# Stations and places ---------------------------------------------------------
+
+def nearest_stations(spark: SparkSession, root: str) -> DataFrame:
+    t = Inputs(spark, root)
+    return acquisition.nearest_stations(t.capital_seed, t.station_catalog)
+
+
+def k_nearest_stations(spark: SparkSession, root: str) -> DataFrame:
+    t = Inputs(spark, root)
+    return acquisition.k_nearest_stations(t.capital_seed, t.station_catalog)
+
+
+def plan_chunks(spark: SparkSession, root: str) -> DataFrame:
+    return acquisition.plan_chunks(Inputs(spark, root).capital_seed)
+
+
+def station_list(spark: SparkSession, root: str) -> DataFrame:
+    t = Inputs(spark, root)
+    return acquisition.station_list(t.capital_seed, t.station_catalog)
+
+
+def chunk_coverage(spark: SparkSession, root: str) -> DataFrame:
+    t = Inputs(spark, root)
+    return acquisition.chunk_coverage(t.capital_seed, t.station_catalog, t.provider_daily)
+
+
+def link_distance_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = Inputs(spark, root)
+    return acquisition.link_distance_audit(t.station_links, t.capital_seed, t.station_catalog)

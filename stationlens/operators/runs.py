@@ -25,25 +25,40 @@ def consecutive_runs(
     keys: list[str],
     day: str = "day",
     length_name: str = "duration_days",
+    peaks: dict[str, str] | None = None,
 ) -> DataFrame:
     """Maximal runs of consecutive days per key.
 
     Returns `keys, start_date, end_date, <length_name>` with the length as
     BIGINT `end_date - start_date + 1`. Repeated days count once, a missing day
-    breaks a run, and runs cross month and year ends.
+    breaks a run, and runs cross month and year ends. `peaks` maps an output
+    name to a column whose greatest value over the run is returned too.
     """
-    days = distinct_days(rows, keys, day)
+    peaks = peaks or {}
+    if peaks:
+        days = (
+            rows.where(F.col(day).isNotNull())
+            .groupBy(*keys, day)
+            .agg(*[F.max(src).alias(name) for name, src in peaks.items()])
+        )
+    else:
+        days = distinct_days(rows, keys, day)
     order = Window.partitionBy(*keys).orderBy(day)
     island = F.date_sub(F.col(day), F.row_number().over(order))
     return (
         days.withColumn("_island", island)
         .groupBy(*keys, "_island")
-        .agg(F.min(day).alias("start_date"), F.max(day).alias("end_date"))
+        .agg(
+            F.min(day).alias("start_date"),
+            F.max(day).alias("end_date"),
+            *[F.max(name).alias(name) for name in peaks],
+        )
         .select(
             *keys,
             "start_date",
             "end_date",
             (F.datediff("end_date", "start_date") + F.lit(1)).cast("long").alias(length_name),
+            *peaks,
         )
     )
 

@@ -142,3 +142,231 @@ ALL_CONDITION_STREAKS_SQL = f"WITH {_BASE} " + " UNION ALL ".join(
 STATION_REPORTING_RUNS_SQL = f"""WITH {_BASE}
 SELECT station, CAST(row_number() OVER (PARTITION BY station ORDER BY start_date) AS INTEGER) AS run_no,
        start_date, end_date, duration_days FROM ({_runs("curated", "station", "time")})"""
+
+STATION_GAPS_SQL = f"""WITH {_BASE}, r AS ({_runs("curated", "station", "time")})
+SELECT station, gap_start, gap_end, CAST(gap_end - gap_start + 1 AS BIGINT) AS gap_days FROM (
+  SELECT station, end_date + 1 AS gap_start,
+         lead(start_date) OVER (PARTITION BY station ORDER BY start_date) - 1 AS gap_end FROM r)
+WHERE gap_end IS NOT NULL"""
+
+STATION_COVERAGE_SQL = f"""WITH {_BASE}
+SELECT station, min(time) AS first_day, max(time) AS last_day, count(DISTINCT time) AS reporting_days,
+       CAST(max(time) - min(time) + 1 AS BIGINT) AS span_days,
+       count(DISTINCT time) / (max(time) - min(time) + 1) AS coverage, count(*) AS rows
+FROM curated GROUP BY station"""
+
+MEASURE_COMPLETENESS_SQL = f"WITH {_BASE} " + " UNION ALL ".join(
+    f"SELECT station, CAST(year(time) AS INTEGER) AS year, '{m}' AS measure, count(*) AS reporting_days, "
+    f"count({m}) AS days_with_value, count({m}) / count(*) AS share FROM upserted GROUP BY station, year(time)"
+    for m in _MEASURES
+)
+
+OBSERVATION_REVISIONS_SQL = f"""WITH {_BASE}
+SELECT station, time, count(DISTINCT ({_M})) AS versions, count(DISTINCT landed_at) AS landings,
+       min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+FROM typed_all WHERE time IS NOT NULL GROUP BY station, time HAVING count(DISTINCT ({_M})) >= 2"""
+
+ORPHAN_OBSERVATIONS_SQL = f"""WITH {_BASE}
+SELECT station, count(*) AS rows, min(time) AS first_day, max(time) AS last_day,
+       station IN (SELECT id FROM station_catalog) AS in_catalog,
+       (CASE WHEN length(station) >= 5 THEN station ELSE lpad(station, 5, '0') END) IN (SELECT id FROM station_links) AS padded_match
+FROM curated WHERE station NOT IN (SELECT id FROM station_links) GROUP BY station"""
+
+LANDING_INVENTORY_SQL = f"""WITH {_BASE},
+per_landing AS (
+  SELECT src_file, landed_at, count(*) AS lines, min({_day("time")}) AS first_day, max({_day("time")}) AS last_day,
+         CASE WHEN count(DISTINCT station) = 1 THEN min(station) END AS station
+  FROM landed_obs GROUP BY src_file, landed_at),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY src_file ORDER BY landed_at DESC) AS rn,
+                  count(*) OVER (PARTITION BY src_file) - 1 AS superseded FROM per_landing)
+SELECT src_file, regexp_extract(src_file, 'output-(.+)-([0-9]+)-([0-9]+)\\.csv$', 1) AS slug,
+       CAST(regexp_extract(src_file, 'output-(.+)-([0-9]+)-([0-9]+)\\.csv$', 2) AS INTEGER) AS y0,
+       CAST(regexp_extract(src_file, 'output-(.+)-([0-9]+)-([0-9]+)\\.csv$', 3) AS INTEGER) AS y1,
+       landed_at, lines, first_day, last_day, superseded, station
+FROM ranked WHERE rn = 1"""
+
+_ARCHIVE = ", ".join(
+    ["station", "time"]
+    + [f"CAST(trunc(rhum) AS INTEGER) AS rhum" if m == "rhum" else f"CAST({m} AS DECIMAL(10,2)) AS {m}" for m in _MEASURES]
+)
+
+ARCHIVE_RECONCILIATION_SQL = f"""WITH {_BASE}, a AS (SELECT {_ARCHIVE} FROM provider_daily),
+j AS (SELECT coalesce(u.station, a.station) AS station, coalesce(u.time, a.time) AS time,
+             u.station IS NOT NULL AS l, a.station IS NOT NULL AS r,
+             list_filter([{", ".join(f"CASE WHEN u.{m} IS DISTINCT FROM a.{m} THEN '{m}' END" for m in _MEASURES)}], lambda x: x IS NOT NULL) AS ch
+      FROM upserted u FULL JOIN a ON u.station = a.station AND u.time = a.time)
+SELECT station, time, CASE WHEN NOT r THEN 'left_only' WHEN NOT l THEN 'right_only' ELSE 'differs' END AS status,
+       CASE WHEN l AND r THEN ch ELSE [] END AS changed_columns
+FROM j WHERE NOT (l AND r) OR len(ch) > 0"""
+
+MONTHLY_CLIMATE_SQL = f"""WITH {_BASE}
+SELECT capital_id, CAST(year(weather_date) AS INTEGER) AS year, CAST(month(weather_date) AS INTEGER) AS month,
+       count(*) AS days, avg(tmax)::DOUBLE AS tmax_mean, avg(tmin)::DOUBLE AS tmin_mean,
+       CAST(sum(prcp) AS DECIMAL(20,2)) AS prcp_total, count(*) FILTER (WHERE prcp > 0) AS rainy_days,
+       count(*) FILTER (WHERE snwd > 0) AS snow_days, CAST(sum(tsun) AS DECIMAL(20,2)) AS sun_minutes
+FROM daily GROUP BY ALL"""
+
+YEARLY_CLIMATE_SQL = f"""WITH {_BASE}
+SELECT capital_id, CAST(year(weather_date) AS INTEGER) AS year,
+       count(*) AS days, avg(tmax)::DOUBLE AS tmax_mean, avg(tmin)::DOUBLE AS tmin_mean,
+       CAST(sum(prcp) AS DECIMAL(20,2)) AS prcp_total, count(*) FILTER (WHERE prcp > 0) AS rainy_days,
+       count(*) FILTER (WHERE snwd > 0) AS snow_days, count(*) FILTER (WHERE tmin < 0) AS frost_days,
+       count(*) FILTER (WHERE tmax < 0) AS ice_days
+FROM daily GROUP BY ALL"""
+
+_NORMALS = """SELECT capital_id, CAST(month(weather_date) AS INTEGER) AS month, avg(tmax)::DOUBLE AS tmax_normal,
+       avg(tmin)::DOUBLE AS tmin_normal, avg(prcp)::DOUBLE AS prcp_per_day, count(DISTINCT year(weather_date)) AS years
+FROM daily WHERE weather_date BETWEEN DATE '1991-01-01' AND DATE '2020-12-31' GROUP BY ALL"""
+
+CLIMATE_NORMALS_SQL = f"WITH {_BASE} {_NORMALS}"
+
+RECORD_EXTREMES_PER_PLACE_SQL = f"""WITH {_BASE}
+SELECT capital_id, max(tmax) AS record_high, arg_min(weather_date, (-tmax, weather_date)) FILTER (WHERE tmax IS NOT NULL) AS high_date,
+       min(tmin) AS record_low, arg_min(weather_date, (tmin, weather_date)) FILTER (WHERE tmin IS NOT NULL) AS low_date
+FROM daily GROUP BY capital_id"""
+
+CALENDAR_DAY_RECORDS_SQL = f"""WITH {_BASE}
+SELECT capital_id, CAST(month(weather_date) AS INTEGER) AS month, CAST(day(weather_date) AS INTEGER) AS day,
+       max(tmax) AS record_high, CAST(min(year(weather_date)) FILTER (WHERE tmax = mx) AS INTEGER) AS high_year,
+       min(tmin) AS record_low, CAST(min(year(weather_date)) FILTER (WHERE tmin = mn) AS INTEGER) AS low_year
+FROM (SELECT *, max(tmax) OVER w AS mx, min(tmin) OVER w AS mn FROM daily
+      WHERE tmax IS NOT NULL OR tmin IS NOT NULL
+      WINDOW w AS (PARTITION BY capital_id, month(weather_date), day(weather_date)))
+GROUP BY ALL"""
+
+HEAT_WAVES_SQL = f"""WITH {_BASE}, hot AS (SELECT * FROM daily WHERE tmax >= 30),
+r AS ({_runs("hot", "capital_id", "weather_date")})
+SELECT r.capital_id, start_date, end_date, duration_days AS days,
+       (SELECT max(tmax) FROM hot h WHERE h.capital_id = r.capital_id AND h.weather_date BETWEEN start_date AND end_date) AS peak_tmax
+FROM r WHERE duration_days >= 3"""
+
+DEGREE_DAYS_SQL = f"""WITH {_BASE}
+SELECT capital_id, CAST(year(weather_date) AS INTEGER) AS year, CAST(month(weather_date) AS INTEGER) AS month,
+       CAST(sum(greatest(0, 18 - temp)) AS DECIMAL(20,2)) AS hdd, CAST(sum(greatest(0, temp - 18)) AS DECIMAL(20,2)) AS cdd,
+       count(*) AS days
+FROM daily WHERE temp IS NOT NULL GROUP BY ALL"""
+
+ROLLING_PRECIPITATION_SQL = f"""WITH {_BASE}
+SELECT a.station, a.time, CAST(sum(b.prcp) AS DECIMAL(20,2)) AS prcp_7d, count(b.prcp) AS days_7d
+FROM upserted a JOIN upserted b ON a.station = b.station AND b.time BETWEEN a.time - 6 AND a.time
+GROUP BY a.station, a.time"""
+
+FOG_SHARE_BY_MONTH_SQL = f"""WITH {_BASE}
+SELECT capital_id, CAST(month(weather_date) AS INTEGER) AS month, count(*) AS humid_days,
+       count(*) FILTER (WHERE {_COND["foggy"]}) AS foggy_days,
+       round(CAST(count(*) FILTER (WHERE {_COND["foggy"]}) AS DOUBLE) / count(*) * 100, 1) AS percentage
+FROM daily WHERE rhum IS NOT NULL GROUP BY ALL"""
+
+HOTTEST_PLACE_PER_YEAR_SQL = f"""WITH {_BASE},
+c AS (SELECT CAST(year(weather_date) AS INTEGER) AS year, capital_id, capital, avg(tmax)::DOUBLE AS mean_tmax, count(*) AS days
+      FROM daily WHERE tmax IS NOT NULL GROUP BY ALL HAVING count(*) >= 300)
+SELECT year, capital_id, capital, mean_tmax, days FROM (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY mean_tmax DESC, capital_id) AS rn FROM c) WHERE rn = 1"""
+
+PRESSURE_DROPS_SQL = f"""WITH {_BASE}
+SELECT a.station, a.time, a.pres, b.pres AS prev_pres, CAST(b.pres - a.pres AS DECIMAL(11,2)) AS fall
+FROM upserted a JOIN upserted b ON a.station = b.station AND b.time = a.time - 1
+WHERE b.pres - a.pres >= 10"""
+
+TEMPERATURE_ANOMALIES_SQL = f"""WITH {_BASE}, n AS ({_NORMALS})
+SELECT d.capital_id, d.weather_date, d.tmax, n.tmax_normal AS normal, d.tmax::DOUBLE - n.tmax_normal AS anomaly
+FROM daily d JOIN n ON d.capital_id = n.capital_id AND month(d.weather_date) = n.month
+WHERE d.tmax IS NOT NULL AND abs(d.tmax::DOUBLE - n.tmax_normal) >= 10"""
+
+SNOW_SEASONS_SQL = f"""WITH {_BASE}
+SELECT capital_id, CAST(CASE WHEN month(weather_date) >= 7 THEN year(weather_date) ELSE year(weather_date) - 1 END AS INTEGER) AS season,
+       min(weather_date) AS first_snow, max(weather_date) AS last_snow, count(*) AS snow_days
+FROM daily WHERE snwd > 0 GROUP BY ALL"""
+
+FROST_DATES_SQL = f"""WITH {_BASE}
+SELECT capital_id, year, last_spring_frost, first_autumn_frost,
+       CAST(first_autumn_frost - last_spring_frost - 1 AS INTEGER) AS frost_free_days FROM (
+  SELECT capital_id, CAST(year(weather_date) AS INTEGER) AS year,
+         max(weather_date) FILTER (WHERE tmin < 0 AND month(weather_date) <= 6) AS last_spring_frost,
+         min(weather_date) FILTER (WHERE tmin < 0 AND month(weather_date) >= 7) AS first_autumn_frost
+  FROM daily GROUP BY ALL)"""
+
+FILL_SHORT_GAPS_SQL = f"""WITH {_BASE},
+p AS (SELECT station, time AS a, lead(time) OVER w AS b, temp::DOUBLE AS t0, lead(temp) OVER w::DOUBLE AS t1,
+             tmax::DOUBLE AS x0, lead(tmax) OVER w::DOUBLE AS x1, tmin::DOUBLE AS n0, lead(tmin) OVER w::DOUBLE AS n1
+      FROM upserted WINDOW w AS (PARTITION BY station ORDER BY time))
+SELECT station, a + CAST(k AS INTEGER) AS time, t0 + (t1 - t0) * k / (b - a) AS temp, x0 + (x1 - x0) * k / (b - a) AS tmax,
+       n0 + (n1 - n0) * k / (b - a) AS tmin
+FROM p, range(1, 4) r(k) WHERE b - a - 1 BETWEEN 1 AND 3 AND k < b - a"""
+
+_HAV = """2 * 6371000.0 * asin(least(1, sqrt(pow(sin((radians(c.latitude) - radians(s.lat)) / 2), 2)
+       + cos(radians(s.lat)) * cos(radians(c.latitude)) * pow(sin((radians(c.longitude) - radians(s.lon)) / 2), 2))))"""
+
+_ALL_PAIRS = f"""pairs AS (SELECT s.id AS capital_id, c.id AS station, {_HAV} AS distance_m
+  FROM capital_seed s, station_catalog c
+  WHERE s.lat IS NOT NULL AND s.lon IS NOT NULL AND c.latitude IS NOT NULL AND c.longitude IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY capital_id ORDER BY distance_m, station) AS rank FROM pairs)"""
+
+NEAREST_STATIONS_SQL = f"WITH {_ALL_PAIRS} SELECT capital_id, station, distance_m FROM ranked WHERE rank = 1"
+
+K_NEAREST_STATIONS_SQL = f"WITH {_ALL_PAIRS} SELECT capital_id, CAST(rank AS INTEGER), station, distance_m FROM ranked WHERE rank <= 3"
+
+_DISTINCT_PLACES = "SELECT * FROM capital_seed WHERE (capital, id) IN (SELECT (capital, min(id)) FROM capital_seed GROUP BY capital)"
+
+DISTINCT_PLACES_SQL = _DISTINCT_PLACES
+
+PLAN_CHUNKS_SQL = f"""WITH p AS ({_DISTINCT_PLACES})
+SELECT id AS capital_id, replace(capital, ' ', '_') AS slug, CAST(y0 AS INTEGER) AS y0, CAST(least(y0 + 9, 2025) AS INTEGER) AS y1,
+       make_date(y0, 1, 1) AS start_date, make_date(least(y0 + 9, 2025), 12, 31) AS end_date,
+       'weather_result/' || replace(capital, ' ', '_') || '/output-' || replace(capital, ' ', '_') || '-' || y0 || '-' || least(y0 + 9, 2025) || '.csv' AS path
+FROM p, range(1970, 2021, 10) r(y0)"""
+
+STATION_LIST_SQL = f"""WITH {_ALL_PAIRS}
+SELECT c.id, c.name, c.country, c.region, c.latitude, c.longitude, c.elevation, c.timezone,
+       round(r.distance_m, 1) AS distance, r.capital_id
+FROM ranked r JOIN station_catalog c ON c.id = r.station
+WHERE r.rank = 1 AND r.capital_id IN (SELECT id FROM ({_DISTINCT_PLACES}))"""
+
+CHUNK_COVERAGE_SQL = f"""WITH {_ALL_PAIRS}, chunks AS ({PLAN_CHUNKS_SQL}),
+st AS (SELECT capital_id, station FROM ranked WHERE rank = 1)
+SELECT k.capital_id, k.y0, k.y1, st.station,
+       (SELECT count(*) FROM provider_daily d WHERE d.station = st.station AND d.time BETWEEN k.start_date AND k.end_date) AS row_count,
+       (SELECT count(*) FROM provider_daily d WHERE d.station = st.station AND d.time BETWEEN k.start_date AND k.end_date) > 0 AS has_data
+FROM chunks k LEFT JOIN st ON st.capital_id = k.capital_id"""
+
+LINK_DISTANCE_AUDIT_SQL = f"""WITH {_ALL_PAIRS}, l AS (
+  SELECT TRY_CAST(trim(capital_id) AS BIGINT) AS capital_id, id AS station, TRY_CAST(trim(distance) AS DOUBLE) AS reported_m
+  FROM station_links)
+SELECT l.capital_id, l.station, l.reported_m, {_HAV} AS computed_m, r.station AS nearest,
+       coalesce(r.station = l.station, false) AS is_nearest
+FROM l JOIN capital_seed s ON s.id = l.capital_id
+LEFT JOIN station_catalog c ON c.id = l.station
+LEFT JOIN (SELECT * FROM ranked WHERE rank = 1) r ON r.capital_id = l.capital_id"""
+
+SHARED_STATIONS_SQL = """WITH l AS (SELECT DISTINCT id AS station, TRY_CAST(trim(capital_id) AS BIGINT) AS capital_id FROM station_links)
+SELECT station, count(l.capital_id) AS place_count, list(s.capital ORDER BY s.capital NULLS LAST) AS capitals
+FROM l LEFT JOIN capital_seed s ON s.id = l.capital_id GROUP BY station HAVING count(l.capital_id) >= 2"""
+
+UNLINKED_PLACES_SQL = f"""WITH {_BASE}
+SELECT id AS capital_id, capital,
+       CASE WHEN id NOT IN (SELECT capital_id FROM links WHERE capital_id IS NOT NULL) THEN 'no_link' ELSE 'no_observations' END AS reason
+FROM capital_seed s
+WHERE NOT EXISTS (SELECT 1 FROM links l JOIN curated c ON c.station = l.station WHERE l.capital_id = s.id AND c.time IS NOT NULL)"""
+
+LONGEST_STREAK_PER_PLACE_SQL = f"""WITH {_BASE}, a AS ({ALL_CONDITION_STREAKS_SQL.replace(f"WITH {_BASE} ", "")})
+SELECT capital, condition, start_date, end_date, duration_days FROM (
+  SELECT *, row_number() OVER (PARTITION BY capital, condition ORDER BY duration_days DESC, start_date) AS rn FROM a)
+WHERE rn = 1"""
+
+DRY_SPELLS_PER_YEAR_SQL = f"""WITH {_BASE}, q AS (SELECT * FROM cd WHERE {_COND["dry"]}),
+r AS ({_runs("q", "capital", "weather_date")})
+SELECT capital, year, start_date, end_date, duration_days FROM (
+  SELECT *, CAST(year(start_date) AS INTEGER) AS year,
+         row_number() OVER (PARTITION BY capital, year(start_date) ORDER BY duration_days DESC, start_date) AS rn FROM r)
+WHERE rn = 1"""
+
+_BAD = [
+    (n, f"{n} IS NOT NULL AND NOT regexp_full_match({n}, '\\s*') AND "
+        + (f"({_day(n)}) IS NULL" if n == "time" else f"({_measure(n).rsplit(' AS ', 1)[0]}) IS NULL"))
+    for n in ["time", *_MEASURES]
+]
+
+QUARANTINE_BAD_ROWS_SQL = f"""SELECT * FROM (
+  SELECT src_file, line_no, landed_at, station,
+         list_filter([{", ".join(f"CASE WHEN {cond} THEN '{n}' END" for n, cond in _BAD)}], lambda x: x IS NOT NULL) AS bad_columns
+  FROM landed_obs) WHERE len(bad_columns) > 0"""

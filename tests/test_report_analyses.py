@@ -31,6 +31,9 @@ UNORDERED = [
     ("capital_days", q.CAPITAL_DAYS_SQL),
     ("day_conditions", q.DAY_CONDITIONS_SQL),
     ("all_condition_streaks", q.ALL_CONDITION_STREAKS_SQL),
+    ("longest_streak_per_place", q.LONGEST_STREAK_PER_PLACE_SQL),
+    ("dry_spells_per_year", q.DRY_SPELLS_PER_YEAR_SQL),
+    ("quarantine_bad_rows", q.QUARANTINE_BAD_ROWS_SQL),
 ]
 
 
