@@ -23,7 +23,8 @@ def parse_day(c: Column | str) -> Column:
     """Strict `yyyy-MM-dd` text to DATE; anything else (impossible days such as
     2019-02-30, a time part, blanks) gives NULL."""
     c = _col(c)
-    return F.when(c.rlike(DAY_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    # The pattern admits only the strict form; the cast then rejects impossible days.
+    return F.when(c.rlike(DAY_PATTERN), c.try_cast("date"))
 
 
 def to_measure(c: Column | str) -> Column:

@@ -10,7 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlens.plans import acquisition, analyses, cleaning, climate, dimensions, places, stations
+from stationlens.plans import (
+    acquire_flow,
+    acquisition,
+    analyses,
+    cleaning,
+    climate,
+    dimensions,
+    pipeline,
+    places,
+    report,
+    stations,
+)
+from stationlens.session import new_output_dir
 from stationlens.sources import landing
 from stationlens.tables import Inputs
 
@@ -257,3 +269,58 @@ def chunk_coverage(spark: SparkSession, root: str) -> DataFrame:
 def link_distance_audit(spark: SparkSession, root: str) -> DataFrame:
     t = Inputs(spark, root)
     return acquisition.link_distance_audit(t.station_links, t.capital_seed, t.station_catalog)
+
+
+# Writing jobs ----------------------------------------------------------------
+
+def clean_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Write the curated fact table under a fresh output folder; return it as written."""
+    out = new_output_dir(spark, "clean_observations")
+    return pipeline.write_clean_observations(spark, Inputs(spark, root).landed_obs, out)
+
+
+def load_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    """Write curated capitals and stations (one file each); return the stations table."""
+    t = Inputs(spark, root)
+    out = new_output_dir(spark, "load_dimensions")
+    _, stations_df = pipeline.write_dimensions(spark, t.capital_seed, t.station_links, out)
+    return stations_df
+
+
+def publish_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Write the curated tables, publish them in the catalog and count what is readable."""
+    t = Inputs(spark, root)
+    out = new_output_dir(spark, "publish_tables")
+    pipeline.write_clean_observations(spark, t.landed_obs, out)
+    pipeline.write_dimensions(spark, t.capital_seed, t.station_links, out)
+    names = pipeline.publish_curated(spark, out)
+    counts = pipeline.published_counts(spark, names)
+    return spark.createDataFrame(counts.collect(), counts.schema)
+
+
+def weather_report(spark: SparkSession, root: str) -> DataFrame:
+    """Run the eleven analyses, register them as views and write the report dataset."""
+    t = Inputs(spark, root)
+    out = new_output_dir(spark, "weather_report")
+    curated_df = _curated(t).persist()
+    days = analyses.capital_days(curated_df, t.station_links, t.capital_seed)
+    results = report.analysis_results(days, curated_df, t.station_links, t.capital_seed)
+    report.register_views(results)
+    written = pipeline.write_report(spark, report.weather_report(spark, results), out)
+    curated_df.unpersist()
+    return written
+
+
+def acquire_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Land chunk files, the station list and the seed; return the landed rows read back."""
+    t = Inputs(spark, root)
+    landing = new_output_dir(spark, "acquire_observations")
+    acquire_flow.acquire(spark, t.capital_seed, t.station_catalog, t.provider_daily, landing, resume=False)
+    return acquire_flow.landed_rows(spark, t.capital_seed, landing)
+
+
+def refresh_all(spark: SparkSession, root: str) -> DataFrame:
+    """The whole chain from seed, catalog and archive to the report, in a fresh work folder."""
+    t = Inputs(spark, root)
+    work = new_output_dir(spark, "refresh_all")
+    return acquire_flow.refresh_all(spark, t.capital_seed, t.station_catalog, t.provider_daily, work)

@@ -41,35 +41,39 @@ def curated_rows(landed: DataFrame) -> DataFrame:
     return keep_latest_landing(landed).select(*typed_columns()).dropDuplicates(TYPED_COLUMNS)
 
 
+def _with_day_key(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_day", F.coalesce(F.unix_date("time"), F.lit(_NO_DAY)))
+
+
 def number_station_rows(rows: DataFrame) -> DataFrame:
     """Add `id`: each station's rows numbered 1, 2, ... by day, undated rows first.
 
     Numbering is split so that no task ever holds a whole station: rows are
     hashed by (station, day), numbered within their day, and each day's offset
     comes from a running sum over the per-day counts, which has at most one row
-    per calendar day of the station.
+    per calendar day of the station. `rows` may already carry the `_day` key
+    and be hash-partitioned on (station, _day); the numbering then reuses that
+    partitioning.
     """
-    keyed = rows.withColumn("_day", F.coalesce(F.unix_date("time"), F.lit(_NO_DAY)))
-    keyed = keyed.repartition("station", "_day")
-    within_day = Window.partitionBy("station", "_day").orderBy(*[F.col(m).asc_nulls_first() for m in MEASURES])
-    keyed = keyed.withColumn("_k", F.row_number().over(within_day))
+    keyed = rows if "_day" in rows.columns else _with_day_key(rows).repartition("station", "_day")
     per_day = keyed.groupBy("station", "_day").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("station").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select(
-        "station", "_day", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
-    )
-    return keyed.join(offsets, ["station", "_day"]).select(
+    offsets = per_day.select("station", "_day", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within_day = Window.partitionBy("station", "_day").orderBy(*[F.col(m).asc_nulls_first() for m in MEASURES])
+    numbered = keyed.withColumn("_k", F.row_number().over(within_day))
+    return numbered.join(offsets, ["station", "_day"]).select(
         (F.col("_offset") + F.col("_k")).cast("long").alias("id"), *TYPED_COLUMNS
     )
 
 
 def clean_observations(landed: DataFrame) -> DataFrame:
-    """The curated daily fact table: `id`, station, time and the typed measures."""
-    rows = keep_latest_landing(landed).select(*typed_columns())
-    # Deduplicate on the same (station, day) hashing the numbering uses, so one
-    # shuffle serves both steps.
-    rows = rows.withColumn("_day", F.coalesce(F.unix_date("time"), F.lit(_NO_DAY)))
-    rows = rows.repartition("station", "_day").dropDuplicates(TYPED_COLUMNS).drop("_day")
+    """The curated daily fact table: `id`, station, time and the typed measures.
+
+    Rows are hashed once on (station, day); the duplicate removal, the
+    per-day numbering and the per-day counts all reuse that partitioning.
+    """
+    rows = _with_day_key(keep_latest_landing(landed).select(*typed_columns()))
+    rows = rows.repartition("station", "_day").dropDuplicates([*TYPED_COLUMNS, "_day"])
     return number_station_rows(rows)
 
 

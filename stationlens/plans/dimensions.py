@@ -36,10 +36,10 @@ def curated_stations(links: DataFrame) -> DataFrame:
 def curated_capitals(seed: DataFrame) -> DataFrame:
     """The place seed typed: coordinates as DECIMAL(10,4), names unchanged."""
     return seed.select(
-        "id",
+        F.col("id").try_cast("bigint").alias("id"),
         "country",
         "capital",
-        F.col("lat").try_cast("decimal(10,4)").alias("lat"),
-        F.col("lon").try_cast("decimal(10,4)").alias("lon"),
+        F.col("lat").try_cast("double").try_cast("decimal(10,4)").alias("lat"),
+        F.col("lon").try_cast("double").try_cast("decimal(10,4)").alias("lon"),
         "iso2",
     )

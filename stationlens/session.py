@@ -7,11 +7,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Dimension tables (places, station links, catalog) are broadcast only when
-# they hold at most this many rows; beyond it the join falls back to a
-# shuffle join that Spark plans itself.
+# Dimension tables (places, station links, catalog) and per-file summaries
+# are broadcast only when they hold at most this many rows; beyond it the join
+# falls back to a shuffle join that Spark plans itself.
 BROADCAST_ROW_LIMIT = 2_000_000
 
+# Below this optimizer size estimate (bytes, after allowing for a tenfold
+# decompression) a side is small enough without counting it.
+BROADCAST_ESTIMATE_LIMIT = 64 * 1024 * 1024
+_DECOMPRESSION_ALLOWANCE = 10
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job outputs.
@@ -37,13 +42,21 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/stationlens/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of `df` in bytes (from file sizes; no job runs)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark `df` for broadcast only when it provably holds at most `limit` rows.
+    """Mark `df` for broadcast only when it is provably small.
 
-    The check counts at most `limit + 1` rows, so it stays cheap even when the
-    side turns out to be large; a large side is returned unhinted and joins by
-    shuffle.
+    A side whose estimated size, allowing for decompression, is far below
+    the broadcast limit is broadcast straight away. Otherwise its rows are
+    counted, at most `limit + 1` of them, so the check stays cheap even when
+    the side is large; a large side is returned unhinted and joins by shuffle.
     """
+    if estimated_bytes(df) * _DECOMPRESSION_ALLOWANCE <= BROADCAST_ESTIMATE_LIMIT:
+        return F.broadcast(df)
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
 
