@@ -198,6 +198,11 @@ def station_continuity(curated: DataFrame, links: DataFrame, seed: DataFrame) ->
     join touches one row per station.
     """
     latest = latest_run(station_runs(curated), ["station"])
+    return continuity_from_runs(latest, links, seed)
+
+
+def continuity_from_runs(latest: DataFrame, links: DataFrame, seed: DataFrame) -> DataFrame:
+    """Attach each station's latest run (station, start_date, end_date) to its places."""
     joined = attach_places(latest, links, seed)
     result = joined.select(
         "capital",

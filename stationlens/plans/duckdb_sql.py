@@ -370,3 +370,11 @@ QUARANTINE_BAD_ROWS_SQL = f"""SELECT * FROM (
   SELECT src_file, line_no, landed_at, station,
          list_filter([{", ".join(f"CASE WHEN {cond} THEN '{n}' END" for n, cond in _BAD)}], lambda x: x IS NOT NULL) AS bad_columns
   FROM landed_obs) WHERE len(bad_columns) > 0"""
+
+ACQUIRE_OBSERVATIONS_SQL = f"""WITH {_ALL_PAIRS}, p AS ({_DISTINCT_PLACES}),
+st AS (SELECT r.capital_id, replace(p.capital, ' ', '_') AS slug, r.station FROM ranked r JOIN p ON p.id = r.capital_id WHERE r.rank = 1)
+SELECT st.capital_id, st.slug, CAST(1970 + (year(d.time) - 1970) // 10 * 10 AS INTEGER) AS y0,
+       CAST(least(1970 + (year(d.time) - 1970) // 10 * 10 + 9, 2025) AS INTEGER) AS y1,
+       d.station, d.time, {", ".join("d." + m for m in _MEASURES)}
+FROM provider_daily d JOIN st ON st.station = d.station
+WHERE year(d.time) BETWEEN 1970 AND 2025"""

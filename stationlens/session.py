@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
+import io
+import os
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,3 +70,34 @@ def require_columns(df: DataFrame, columns: list[str], what: str) -> None:
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"{what} is missing expected column(s): {', '.join(missing)}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Jobs that run Python on executors (grouped-map and stateful pandas
+    functions) need the package there. It is zipped into the shared folder
+    and added with `addPyFile`, as `--py-files` would do at submit time.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    from stationlens.sources import files
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(pkg_dir):
+            for name in sorted(names):
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("stationlens", os.path.relpath(full, pkg_dir)))
+    data = buf.getvalue()
+    path = f"{shared_dir(spark).rstrip('/')}/stationlens/pkg-{hashlib.sha1(data).hexdigest()[:16]}.zip"
+    if not files.exists(spark, path):
+        files.write_bytes(spark, path, data)
+    spark.sparkContext.addPyFile(path)
+    _SHIPPED.add(app)
