@@ -14,9 +14,12 @@ from stationlens.plans import (
     acquire_flow,
     acquisition,
     analyses,
+    approx,
     cleaning,
     climate,
     dimensions,
+    modeling,
+    neighbors,
     pipeline,
     places,
     report,
@@ -324,3 +327,42 @@ def refresh_all(spark: SparkSession, root: str) -> DataFrame:
     t = Inputs(spark, root)
     work = new_output_dir(spark, "refresh_all")
     return acquire_flow.refresh_all(spark, t.capital_seed, t.station_catalog, t.provider_daily, work)
+
+
+# Approximate summaries -------------------------------------------------------
+
+def approx_distinct_days(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_days(cleaning.typed_observations(Inputs(spark, root).landed_obs))
+
+
+def approx_temperature_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_temperature_quantiles(_daily(Inputs(spark, root)))
+
+
+def approx_heavy_stations(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_heavy_stations(Inputs(spark, root).landed_obs)
+
+
+def approx_nearest_stations(spark: SparkSession, root: str) -> DataFrame:
+    t = Inputs(spark, root)
+    return approx.approx_nearest_stations(t.capital_seed, t.station_catalog)
+
+
+# Neighbours and models -------------------------------------------------------
+
+def impute_from_neighbors(spark: SparkSession, root: str) -> DataFrame:
+    t = Inputs(spark, root)
+    return neighbors.impute_from_neighbors(cleaning.upsert_observations(t.landed_obs), t.station_catalog)
+
+
+def forecast_next_day_tmax(spark: SparkSession, root: str) -> DataFrame:
+    return modeling.forecast_next_day_tmax(cleaning.upsert_observations(Inputs(spark, root).landed_obs))
+
+
+def climate_zones(spark: SparkSession, root: str) -> DataFrame:
+    return modeling.climate_zones(_daily(Inputs(spark, root)))
+
+
+def anomaly_detection(spark: SparkSession, root: str) -> DataFrame:
+    t = Inputs(spark, root)
+    return modeling.anomaly_detection(cleaning.upsert_observations(t.landed_obs), t.station_catalog)

@@ -378,3 +378,20 @@ SELECT st.capital_id, st.slug, CAST(1970 + (year(d.time) - 1970) // 10 * 10 AS I
        d.station, d.time, {", ".join("d." + m for m in _MEASURES)}
 FROM provider_daily d JOIN st ON st.station = d.station
 WHERE year(d.time) BETWEEN 1970 AND 2025"""
+
+_PAIRS_50KM = """station_pairs AS (
+  SELECT a.id AS station, b.id AS donor,
+         2 * 6371000.0 * asin(least(1, sqrt(pow(sin((radians(b.latitude) - radians(a.latitude)) / 2), 2)
+           + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin((radians(b.longitude) - radians(a.longitude)) / 2), 2)))) AS distance_m
+  FROM station_catalog a, station_catalog b
+  WHERE a.id <> b.id AND a.latitude IS NOT NULL AND a.longitude IS NOT NULL
+    AND b.latitude IS NOT NULL AND b.longitude IS NOT NULL)"""
+
+IMPUTE_FROM_NEIGHBORS_SQL = f"""WITH {_BASE}, {_PAIRS_50KM},
+cand AS (
+  SELECT m.station, m.time, p.donor, p.distance_m, d.tmax
+  FROM upserted m JOIN station_pairs p ON p.station = m.station AND p.distance_m <= 50000
+  JOIN upserted d ON d.station = p.donor AND d.time = m.time AND d.tmax IS NOT NULL
+  WHERE m.tmax IS NULL)
+SELECT station, time, donor, distance_m AS donor_distance_m, tmax FROM (
+  SELECT *, row_number() OVER (PARTITION BY station, time ORDER BY distance_m, donor) AS rn FROM cand) WHERE rn = 1"""
