@@ -395,3 +395,14 @@ cand AS (
   WHERE m.tmax IS NULL)
 SELECT station, time, donor, distance_m AS donor_distance_m, tmax FROM (
   SELECT *, row_number() OVER (PARTITION BY station, time ORDER BY distance_m, donor) AS rn FROM cand) WHERE rn = 1"""
+
+LOAD_DIMENSIONS_SQL = """SELECT id, name, country, region,
+       TRY_CAST(trim(latitude) AS DECIMAL(10,4)) AS latitude, TRY_CAST(trim(longitude) AS DECIMAL(10,4)) AS longitude,
+       CASE WHEN regexp_full_match(trim(elevation), '[+-]?[0-9]+') THEN TRY_CAST(trim(elevation) AS INTEGER) END AS elevation,
+       timezone, TRY_CAST(trim(distance) AS DECIMAL(10,1)) AS distance, TRY_CAST(trim(capital_id) AS BIGINT) AS capital_id
+FROM station_links"""
+
+PUBLISH_TABLES_SQL = f"""WITH {_BASE}
+SELECT 'weather_data' AS table_name, count(*) AS row_count FROM curated
+UNION ALL SELECT 'capitals', count(*) FROM capital_seed
+UNION ALL SELECT 'stations', count(*) FROM station_links"""
