@@ -28,7 +28,8 @@ def daily_rows(upserted: DataFrame, links: DataFrame, seed: DataFrame) -> DataFr
 
 
 def _mean(c: str) -> Column:
-    return F.avg(c).cast("double")
+    # Averaging the decimals directly would round the mean to six places.
+    return F.avg(F.col(c).cast("double"))
 
 
 def _count_if(cond: Column) -> Column:

@@ -53,7 +53,7 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
         return v.normalize() if v == v else v
     if isinstance(v, dt.datetime):
@@ -68,7 +68,17 @@ def norm_rows(rows) -> list[tuple]:
 
 
 def _key(r):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in r)
+    return tuple(
+        (v is None, str(type(v)), round(v, 4) if isinstance(v, float) else (v if v is not None else 0)) for v in r
+    )
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(spark_df, con, sql: str, ordered: bool = False) -> int:
@@ -78,5 +88,5 @@ def assert_same_rows(spark_df, con, sql: str, ordered: bool = False) -> int:
         got, want = sorted(got, key=_key), sorted(want, key=_key)
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs duckdb {len(want)}"
     for i, (a, b) in enumerate(zip(got, want)):
-        assert a == b, f"row {i} differs:\n spark  {a}\n duckdb {b}"
+        assert _same(a, b), f"row {i} differs:\n spark  {a}\n duckdb {b}"
     return len(got)
