@@ -92,6 +92,10 @@ def wettest_days(spark: SparkSession, root: str) -> DataFrame:
     return analyses.wettest_days(_capital_days(Inputs(spark, root)))
 
 
+def windiest_days(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.windiest_days(_capital_days(Inputs(spark, root)))
+
+
 def sunny_streaks(spark: SparkSession, root: str) -> DataFrame:
     return analyses.sunny_streaks(_capital_days(Inputs(spark, root)))
 
@@ -207,6 +211,10 @@ def heat_waves(spark: SparkSession, root: str) -> DataFrame:
     return climate.heat_waves(_daily(Inputs(spark, root)))
 
 
+def cold_waves(spark: SparkSession, root: str) -> DataFrame:
+    return climate.cold_waves(_daily(Inputs(spark, root)))
+
+
 def degree_days(spark: SparkSession, root: str) -> DataFrame:
     return climate.degree_days(_daily(Inputs(spark, root)))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlens.functions.conditions import CONDITIONS, condition, condition_flags, is_foggy
+from stationlens.functions.conditions import CONDITIONS, condition, condition_flags
 from stationlens.operators.ranking import top_k
 from stationlens.operators.runs import consecutive_runs, latest_run, longest_run
 from stationlens.plans.places import attach_places
@@ -55,6 +55,13 @@ def wettest_days(days: DataFrame, k: int = 10) -> DataFrame:
     return top_k(rows, order, k)
 
 
+def windiest_days(days: DataFrame, k: int = 10) -> DataFrame:
+    """The k highest peak gusts at any place, in the style of the temperature rankings."""
+    order = [F.desc("wpgt"), F.asc("capital"), F.asc_nulls_last("weather_date")]
+    rows = days.where(F.col("wpgt").isNotNull()).select("weather_date", "wpgt", "capital")
+    return top_k(rows, order, k)
+
+
 # Spells -------------------------------------------------------------------
 
 def condition_runs(days: DataFrame, name: str) -> DataFrame:
@@ -92,6 +99,28 @@ def snowy_streaks(days: DataFrame, k: int = 10) -> DataFrame:
     return top_streaks(condition_runs(days, "snowy"), k)
 
 
+def place_day_summary(days: DataFrame) -> DataFrame:
+    """One row per (place name, day): the condition flags and the sums the place
+    summaries need. Rows are combined on the map side before the shuffle, so
+    every day-based analysis can start from this one reduction."""
+    rhum_rows = F.col("rhum").isNotNull()
+    return days.groupBy("capital", "weather_date").agg(
+        *[F.max(condition(c)).alias(c) for c in CONDITIONS],
+        F.sum("rhum").alias("rhum_sum"),
+        F.count("rhum").alias("rhum_n"),
+        F.sum(F.when(rhum_rows, F.col("prcp"))).alias("humid_prcp_sum"),
+        F.sum(F.when(F.col("prcp") > 0, F.col("prcp"))).alias("rain_sum"),
+    )
+
+
+def runs_from_summary(summary: DataFrame) -> DataFrame:
+    """Every run of every condition per place name, from the per-day summary."""
+    dated = summary.where(F.col("weather_date").isNotNull()).select("capital", "weather_date", *CONDITIONS)
+    stacked = dated.unpivot(["capital", "weather_date"], CONDITIONS, "condition", "met").where("met")
+    runs = consecutive_runs(stacked, ["condition", "capital"], "weather_date")
+    return runs.select("condition", *STREAK_COLUMNS)
+
+
 def all_condition_streaks(days: DataFrame) -> DataFrame:
     """Every run of every condition for every place name, in one pass.
 
@@ -99,15 +128,12 @@ def all_condition_streaks(days: DataFrame) -> DataFrame:
     unpivoted into (condition, place, day) for the days that qualify, and the
     runs are found per (condition, place).
     """
-    flags = (
-        days.where(F.col("weather_date").isNotNull())
-        .select("capital", "weather_date", *condition_flags())
-        .groupBy("capital", "weather_date")
-        .agg(*[F.max(c).alias(c) for c in CONDITIONS])
-    )
-    stacked = flags.unpivot(["capital", "weather_date"], CONDITIONS, "condition", "met").where("met")
-    runs = consecutive_runs(stacked, ["condition", "capital"], "weather_date")
-    return runs.select("condition", *STREAK_COLUMNS)
+    return runs_from_summary(place_day_summary(days))
+
+
+def streaks_of(runs: DataFrame, name: str, k: int = 10) -> DataFrame:
+    """The k longest runs of one condition from `all_condition_streaks` output."""
+    return top_streaks(runs.where(F.col("condition") == name), k)
 
 
 def longest_streak_per_place(days: DataFrame) -> DataFrame:
@@ -125,28 +151,14 @@ def dry_spells_per_year(days: DataFrame) -> DataFrame:
 
 # Place summaries ----------------------------------------------------------
 
-def foggiest_places(days: DataFrame, k: int = 10) -> DataFrame:
-    """Places ranked by their share of foggy days among days that report humidity.
-
-    Rows are first combined per (place name, day), so the two distinct-day
-    counts become plain counts over the combined rows and no Expand of the
-    input is needed.
-    """
-    per_day = (
-        days.where(F.col("rhum").isNotNull())
-        .groupBy("capital", "weather_date")
-        .agg(
-            F.sum("rhum").alias("rhum_sum"),
-            F.count("rhum").alias("rhum_n"),
-            F.sum("prcp").alias("prcp_sum"),
-            F.max(is_foggy()).alias("foggy"),
-        )
-    )
+def foggiest_from_summary(summary: DataFrame, k: int = 10) -> DataFrame:
+    """Places ranked by their share of foggy days among days that report humidity."""
     dated = F.col("weather_date").isNotNull()
-    per_place = per_day.groupBy("capital").agg(
+    humid = summary.where(F.col("rhum_n") > 0)
+    per_place = humid.groupBy("capital").agg(
         (F.sum("rhum_sum") / F.sum("rhum_n")).alias("mean_rhum"),
         F.count(F.when(dated & F.col("foggy"), F.lit(1))).alias("foggy_days"),
-        F.sum("prcp_sum").cast("decimal(20,2)").alias("total_precipitation"),
+        F.sum("humid_prcp_sum").cast("decimal(20,2)").alias("total_precipitation"),
         F.count(F.when(dated, F.lit(1))).alias("total_days"),
     )
     share = F.round(F.try_divide(F.col("foggy_days"), F.col("total_days")) * F.lit(100), 1)
@@ -161,29 +173,43 @@ def foggiest_places(days: DataFrame, k: int = 10) -> DataFrame:
     return top_k(result, [F.desc_nulls_last("foggy_days_percentage"), F.asc("capital")], k)
 
 
-def rainiest_places(days: DataFrame, k: int = 10) -> DataFrame:
+def foggiest_places(days: DataFrame, k: int = 10) -> DataFrame:
+    """Places ranked by their share of foggy days among days that report humidity.
+
+    Rows are first combined per (place name, day), so the two distinct-day
+    counts become plain counts over the combined rows and no Expand of the
+    input is needed.
+    """
+    return foggiest_from_summary(place_day_summary(days.where(F.col("rhum").isNotNull())), k)
+
+
+def rainiest_from_summary(summary: DataFrame, k: int = 10) -> DataFrame:
     """Places ranked by total precipitation over their rainy rows."""
-    per_day = (
-        days.where(F.col("prcp") > 0)
-        .groupBy("capital", "weather_date")
-        .agg(F.sum("prcp").alias("prcp_sum"))
-    )
-    per_place = per_day.groupBy("capital").agg(
-        F.sum("prcp_sum").cast("decimal(20,2)").alias("total_precipitation"),
+    rainy = summary.where(F.col("rainy"))
+    per_place = rainy.groupBy("capital").agg(
+        F.sum("rain_sum").cast("decimal(20,2)").alias("total_precipitation"),
         F.count("weather_date").alias("total_days"),
     )
     return top_k(per_place, [F.desc("total_precipitation"), F.asc("capital")], k)
 
 
-def snowiest_places(days: DataFrame, k: int = 10) -> DataFrame:
+def rainiest_places(days: DataFrame, k: int = 10) -> DataFrame:
+    """Places ranked by total precipitation over their rainy rows."""
+    return rainiest_from_summary(place_day_summary(days.where(F.col("prcp") > 0)), k)
+
+
+def snowiest_from_summary(summary: DataFrame, k: int = 10) -> DataFrame:
     """Places ranked by their number of days with snow on the ground."""
-    snow = days.where((F.col("snwd") > 0) & F.col("weather_date").isNotNull())
-    per_place = snow.select("capital", "weather_date").distinct().groupBy("capital").agg(
-        F.count(F.lit(1)).alias("snow_days")
-    )
+    snow = summary.where(F.col("snowy") & F.col("weather_date").isNotNull())
+    per_place = snow.groupBy("capital").agg(F.count(F.lit(1)).alias("snow_days"))
     return top_k(per_place, [F.desc("snow_days"), F.asc("capital")], k)
 
 
+def snowiest_places(days: DataFrame, k: int = 10) -> DataFrame:
+    """Places ranked by their number of days with snow on the ground."""
+    return snowiest_from_summary(place_day_summary(days.where(F.col("snwd") > 0)), k)
+
+
 # Station continuity -------------------------------------------------------
 
 def station_runs(curated: DataFrame) -> DataFrame:

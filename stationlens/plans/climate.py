@@ -123,6 +123,15 @@ def heat_waves(daily: DataFrame, threshold: float = 30.0, min_days: int = 3) ->
     return runs.where(F.col("days") >= min_days).select("capital_id", "start_date", "end_date", "days", "peak_tmax")
 
 
+def cold_waves(daily: DataFrame, threshold: float = -10.0, min_days: int = 3) -> DataFrame:
+    """Runs of at least `min_days` consecutive days with tmin at or below `threshold`."""
+    cold = daily.where(F.col("tmin") <= F.lit(threshold).cast("decimal(10,2)")).withColumn("_neg", -F.col("tmin"))
+    runs = consecutive_runs(cold, ["capital_id"], "weather_date", "days", peaks={"_deepest": "_neg"})
+    return runs.where(F.col("days") >= min_days).select(
+        "capital_id", "start_date", "end_date", "days", (-F.col("_deepest")).alias("lowest_tmin")
+    )
+
+
 def degree_days(daily: DataFrame, base: float = 18.0) -> DataFrame:
     """Monthly heating and cooling degree days from daily mean temperature, as exact decimals."""
     b = F.lit(base).cast("decimal(10,2)")

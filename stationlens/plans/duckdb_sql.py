@@ -406,3 +406,13 @@ PUBLISH_TABLES_SQL = f"""WITH {_BASE}
 SELECT 'weather_data' AS table_name, count(*) AS row_count FROM curated
 UNION ALL SELECT 'capitals', count(*) FROM capital_seed
 UNION ALL SELECT 'stations', count(*) FROM station_links"""
+
+WINDIEST_DAYS_SQL = f"""WITH {_BASE}
+SELECT weather_date, wpgt, capital FROM cd WHERE wpgt IS NOT NULL
+ORDER BY wpgt DESC, capital, weather_date NULLS LAST LIMIT 10"""
+
+COLD_WAVES_SQL = f"""WITH {_BASE}, cold AS (SELECT * FROM daily WHERE tmin <= -10),
+r AS ({_runs("cold", "capital_id", "weather_date")})
+SELECT r.capital_id, start_date, end_date, duration_days AS days,
+       (SELECT min(tmin) FROM cold c WHERE c.capital_id = r.capital_id AND c.weather_date BETWEEN start_date AND end_date) AS lowest_tmin
+FROM r WHERE duration_days >= 3"""

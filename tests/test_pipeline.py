@@ -80,3 +80,28 @@ def test_refresh_all_is_repeatable(spark, sf001):
     a = jobs.refresh_all(spark, sf001)
     b = jobs.refresh_all(spark, sf001)
     assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_every_report_section_equals_its_standalone_analysis(spark, sf001):
+    t = Inputs(spark, sf001)
+    curated = cleaning.curated_rows(t.landed_obs)
+    days = analyses.capital_days(curated, t.station_links, t.capital_seed)
+    cells = report.weather_report(spark, report.analysis_results(days, curated, t.station_links, t.capital_seed)).collect()
+    for no, (name, _) in enumerate(report.SECTIONS, start=1):
+        if name == "station_continuity":
+            standalone = analyses.station_continuity(curated, t.station_links, t.capital_seed)
+        else:
+            standalone = getattr(analyses, name)(days)
+        want = [
+            ["None" if v is None else str(v) for v in r]
+            for r in standalone.orderBy(*report.order_of(name)).collect()
+        ]
+        got = {}
+        for c in cells:
+            if c["section_no"] == no:
+                got.setdefault(c["row_no"], {})[c["col_no"]] = c["value"]
+        rebuilt = [[got[r][k] for k in sorted(got[r])] for r in sorted(got)]
+        if name in ("hottest_days", "coldest_days", "station_continuity"):
+            assert sorted(rebuilt) == sorted(want), name
+        else:
+            assert rebuilt == want, name

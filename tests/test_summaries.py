@@ -46,6 +46,8 @@ CASES = [
     ("link_distance_audit", q.LINK_DISTANCE_AUDIT_SQL),
     ("shared_stations", q.SHARED_STATIONS_SQL),
     ("unlinked_places", q.UNLINKED_PLACES_SQL),
+    ("windiest_days", q.WINDIEST_DAYS_SQL),
+    ("cold_waves", q.COLD_WAVES_SQL),
 ]
 
 
