@@ -151,28 +151,51 @@ def dry_spells_per_year(days: DataFrame) -> DataFrame:
 
 # Place summaries ----------------------------------------------------------
 
-def foggiest_from_summary(summary: DataFrame, k: int = 10) -> DataFrame:
-    """Places ranked by their share of foggy days among days that report humidity."""
+def place_totals(summary: DataFrame) -> DataFrame:
+    """Per place name, the totals behind the fog, rain and snow rankings, in one aggregate."""
     dated = F.col("weather_date").isNotNull()
-    humid = summary.where(F.col("rhum_n") > 0)
-    per_place = humid.groupBy("capital").agg(
+    humid = F.col("rhum_n") > 0
+    return summary.groupBy("capital").agg(
+        F.max(humid).alias("has_humidity"),
         (F.sum("rhum_sum") / F.sum("rhum_n")).alias("mean_rhum"),
         F.count(F.when(dated & F.col("foggy"), F.lit(1))).alias("foggy_days"),
-        F.sum("humid_prcp_sum").cast("decimal(20,2)").alias("total_precipitation"),
-        F.count(F.when(dated, F.lit(1))).alias("total_days"),
+        F.sum(F.when(humid, F.col("humid_prcp_sum"))).cast("decimal(20,2)").alias("humid_precipitation"),
+        F.count(F.when(dated & humid, F.lit(1))).alias("humid_days"),
+        F.max("rainy").alias("has_rain"),
+        F.sum("rain_sum").cast("decimal(20,2)").alias("rain_total"),
+        F.count(F.when(dated & F.col("rainy"), F.lit(1))).alias("rain_days"),
+        F.count(F.when(dated & F.col("snowy"), F.lit(1))).alias("snow_days"),
     )
-    share = F.round(F.try_divide(F.col("foggy_days"), F.col("total_days")) * F.lit(100), 1)
-    result = per_place.select(
+
+
+def foggiest_from_totals(totals: DataFrame, k: int = 10) -> DataFrame:
+    """Places ranked by their share of foggy days among days that report humidity."""
+    share = F.round(F.try_divide(F.col("foggy_days"), F.col("humid_days")) * F.lit(100), 1)
+    result = totals.where("has_humidity").select(
         "capital",
         F.round("mean_rhum").cast("long").alias("avg_rhum"),
         "foggy_days",
-        "total_precipitation",
-        "total_days",
+        F.col("humid_precipitation").alias("total_precipitation"),
+        F.col("humid_days").alias("total_days"),
         share.cast("double").alias("foggy_days_percentage"),
     )
     return top_k(result, [F.desc_nulls_last("foggy_days_percentage"), F.asc("capital")], k)
 
 
+def rainiest_from_totals(totals: DataFrame, k: int = 10) -> DataFrame:
+    """Places ranked by total precipitation over their rainy rows."""
+    result = totals.where("has_rain").select(
+        "capital", F.col("rain_total").alias("total_precipitation"), F.col("rain_days").alias("total_days")
+    )
+    return top_k(result, [F.desc("total_precipitation"), F.asc("capital")], k)
+
+
+def snowiest_from_totals(totals: DataFrame, k: int = 10) -> DataFrame:
+    """Places ranked by their number of days with snow on the ground."""
+    result = totals.where(F.col("snow_days") > 0).select("capital", "snow_days")
+    return top_k(result, [F.desc("snow_days"), F.asc("capital")], k)
+
+
 def foggiest_places(days: DataFrame, k: int = 10) -> DataFrame:
     """Places ranked by their share of foggy days among days that report humidity.
 
@@ -180,34 +203,17 @@ def foggiest_places(days: DataFrame, k: int = 10) -> DataFrame:
     counts become plain counts over the combined rows and no Expand of the
     input is needed.
     """
-    return foggiest_from_summary(place_day_summary(days.where(F.col("rhum").isNotNull())), k)
-
-
-def rainiest_from_summary(summary: DataFrame, k: int = 10) -> DataFrame:
-    """Places ranked by total precipitation over their rainy rows."""
-    rainy = summary.where(F.col("rainy"))
-    per_place = rainy.groupBy("capital").agg(
-        F.sum("rain_sum").cast("decimal(20,2)").alias("total_precipitation"),
-        F.count("weather_date").alias("total_days"),
-    )
-    return top_k(per_place, [F.desc("total_precipitation"), F.asc("capital")], k)
+    return foggiest_from_totals(place_totals(place_day_summary(days.where(F.col("rhum").isNotNull()))), k)
 
 
 def rainiest_places(days: DataFrame, k: int = 10) -> DataFrame:
     """Places ranked by total precipitation over their rainy rows."""
-    return rainiest_from_summary(place_day_summary(days.where(F.col("prcp") > 0)), k)
-
-
-def snowiest_from_summary(summary: DataFrame, k: int = 10) -> DataFrame:
-    """Places ranked by their number of days with snow on the ground."""
-    snow = summary.where(F.col("snowy") & F.col("weather_date").isNotNull())
-    per_place = snow.groupBy("capital").agg(F.count(F.lit(1)).alias("snow_days"))
-    return top_k(per_place, [F.desc("snow_days"), F.asc("capital")], k)
+    return rainiest_from_totals(place_totals(place_day_summary(days.where(F.col("prcp") > 0))), k)
 
 
 def snowiest_places(days: DataFrame, k: int = 10) -> DataFrame:
     """Places ranked by their number of days with snow on the ground."""
-    return snowiest_from_summary(place_day_summary(days.where(F.col("snwd") > 0)), k)
+    return snowiest_from_totals(place_totals(place_day_summary(days.where(F.col("snwd") > 0))), k)
 
 
 # Station continuity -------------------------------------------------------
