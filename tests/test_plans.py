@@ -62,4 +62,5 @@ def test_fact_table_rows_shuffle_once(spark, sf001):
     final = plan(df).split("== Initial Plan ==")[0]
     # The typed rows are repartitioned by (station, day) once; the per-day
     # counts reuse that exchange instead of shuffling the rows again.
-    assert final.count("REPARTITION_BY_COL") == 1 and "ReusedExchange" in final
+    own = [ln for ln in final.splitlines() if "REPARTITION_BY_COL" in ln and "ReusedExchange" not in ln]
+    assert len(own) == 1 and "ReusedExchange" in final
