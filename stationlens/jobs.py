@@ -17,7 +17,6 @@ from stationlens.plans import (
     approx,
     cleaning,
     climate,
-    dimensions,
     modeling,
     neighbors,
     pipeline,

@@ -22,8 +22,13 @@ REPORT_TABLE = "weather_report"
 
 
 def write_clean_observations(spark: SparkSession, landed: DataFrame, out_root: str) -> DataFrame:
-    """Clean landed lines into the fact table, write it, and return it as written."""
-    path = curated.write_table(cleaning.clean_observations(landed), out_root, FACT_TABLE)
+    """Clean landed lines into the fact table, write it, and return it as written.
+
+    Each file is sorted by station and day, so Parquet row-group statistics let
+    later reads that filter on a station or a date range skip most of the data.
+    """
+    fact = cleaning.clean_observations(landed).sortWithinPartitions("station", "time")
+    path = curated.write_table(fact, out_root, FACT_TABLE)
     return spark.read.parquet(path)
 
 
