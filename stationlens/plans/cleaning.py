@@ -98,6 +98,15 @@ def upsert_observations(landed: DataFrame) -> DataFrame:
     return latest_version(typed)
 
 
+# Stored form of the upserted daily table: the winner's file and line are kept
+# so that later merges can break ties between equal landing instants.
+UPSERT_STATE_SCHEMA = (
+    "station string, time date, "
+    + ", ".join(f"{m} {'int' if m == 'rhum' else 'decimal(10,2)'}" for m in MEASURES)
+    + ", updated_at timestamp, src_file string, line_no int"
+)
+
+
 def merge_upsert(current: DataFrame, landed_batch: DataFrame) -> DataFrame:
     """Merge a batch of landed lines into an existing upserted daily table.
 

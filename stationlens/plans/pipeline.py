@@ -82,3 +82,29 @@ def write_report(spark: SparkSession, cells: DataFrame, out_root: str) -> DataFr
     """Write the report dataset and return it as written, in display order."""
     path = curated.write_table(cells, out_root, REPORT_TABLE, files_out=1)
     return spark.read.parquet(path).orderBy("section_no", "row_no", "col_no")
+
+
+DAILY_TABLE = "daily"
+
+
+def merge_landed_batch(spark: SparkSession, landed_batch: DataFrame, out_root: str) -> DataFrame:
+    """Merge a batch of landed lines into the upserted daily table under `out_root`.
+
+    New station days are inserted and older versions replaced; the result is
+    written as the table's next version and returned as written. Applying the
+    same batch again, or the lines cut into any sequence of batches, gives
+    the same table.
+    """
+    existing = curated.latest_version(spark, out_root, DAILY_TABLE)
+    if existing is None:
+        current = spark.createDataFrame([], cleaning.UPSERT_STATE_SCHEMA)
+    else:
+        current = spark.read.parquet(existing)
+    merged = cleaning.merge_upsert(current, landed_batch)
+    path = curated.write_table(merged, out_root, DAILY_TABLE)
+    return spark.read.parquet(path)
+
+
+def daily_table(spark: SparkSession, out_root: str) -> DataFrame:
+    """The upserted daily table as last merged: station, time, measures and updated_at."""
+    return curated.read_table(spark, out_root, DAILY_TABLE).drop("src_file", "line_no")

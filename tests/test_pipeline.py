@@ -105,3 +105,26 @@ def test_every_report_section_equals_its_standalone_analysis(spark, sf001):
             assert sorted(rebuilt) == sorted(want), name
         else:
             assert rebuilt == want, name
+
+
+def test_upsert_merges_batches_in_any_cut(spark, sf001):
+    from stationlens.plans import pipeline
+    from stationlens.session import new_output_dir
+
+    landed = Inputs(spark, sf001).landed_obs
+    secs = F.unix_seconds("landed_at")
+    lo, hi = landed.agg(F.min(secs), F.max(secs)).first()
+    cut = lo + (hi - lo) // 3
+    cut2 = lo + 2 * (hi - lo) // 3
+    first = landed.where(secs <= cut)
+    second = landed.where((secs > cut) & (secs <= cut2))
+    third = landed.where(secs > cut2)
+    out = new_output_dir(spark, "merge-test")
+    pipeline.merge_landed_batch(spark, first, out)
+    pipeline.merge_landed_batch(spark, second, out)
+    pipeline.merge_landed_batch(spark, second, out)  # applied twice: no change
+    pipeline.merge_landed_batch(spark, third, out)
+    got = pipeline.daily_table(spark, out)
+    want = jobs.upsert_observations(spark, sf001)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
