@@ -55,14 +55,18 @@ def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFram
     """Mark `df` for broadcast only when it is provably small.
 
     A side whose estimated size, allowing for decompression, is far below
-    the broadcast limit is broadcast straight away. Otherwise its rows are
-    counted, at most `limit + 1` of them, so the check stays cheap even when
-    the side is large; a large side is returned unhinted and joins by shuffle.
+    the broadcast limit is broadcast straight away. Otherwise it is first
+    materialised with a reliable checkpoint in the shared folder, so that
+    counting it and using it read the stored rows instead of computing the
+    side twice; it is broadcast if it holds at most `limit` rows and joined
+    by shuffle otherwise.
     """
     if estimated_bytes(df) * _DECOMPRESSION_ALLOWANCE <= BROADCAST_ESTIMATE_LIMIT:
         return F.broadcast(df)
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    shared_dir(df.sparkSession)
+    stored = df.checkpoint(eager=True)
+    n = stored.limit(limit + 1).count()
+    return F.broadcast(stored) if n <= limit else stored
 
 
 def require_columns(df: DataFrame, columns: list[str], what: str) -> None:

@@ -64,3 +64,18 @@ def test_fact_table_rows_shuffle_once(spark, sf001):
     # counts reuse that exchange instead of shuffling the rows again.
     own = [ln for ln in final.splitlines() if "REPARTITION_BY_COL" in ln and "ReusedExchange" not in ln]
     assert len(own) == 1 and "ReusedExchange" in final
+
+
+def test_large_estimate_side_is_materialised_then_broadcast(spark, sf001, monkeypatch):
+    from stationlens import session
+    from stationlens.sources import landing
+    from stationlens.tables import Inputs
+
+    monkeypatch.setattr(session, "BROADCAST_ESTIMATE_LIMIT", 0)
+    landed = Inputs(spark, sf001).landed_obs
+    rows = landing.keep_latest_landing(landed)
+    p = plan(rows)
+    assert "BroadcastHashJoin" in p and "LeftSemi" in p
+    # The per-file side now reads checkpointed rows instead of re-scanning the landing.
+    assert p.count("landed_obs.parquet") == 1
+    assert rows.count() == landing.keep_latest_landing(landed).count()
