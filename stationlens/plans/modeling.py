@@ -84,11 +84,15 @@ def forecast_next_day_tmax(daily: DataFrame) -> DataFrame:
     train = assembler.transform(
         feats.where((F.col("time") <= F.lit(TRAIN_END).cast("date")) & _plausible(F.col("tmax")).isNotNull())
     )
-    # Huber loss keeps the few damaged targets that remain from steering the fit.
-    model = LinearRegression(featuresCol="features", labelCol="tmax", loss="huber", regParam=0.0, maxIter=200).fit(train)
     test = feats.where(
         F.col("time").between(F.lit(TEST_START).cast("date"), F.lit(TEST_END).cast("date")) & F.col("tmax").isNotNull()
     )
+    if train.limit(len(FORECAST_FEATURES) + 1).count() <= len(FORECAST_FEATURES):
+        # Too little history to fit: blend yesterday with the recent fortnight.
+        blend = F.lit(0.5) * F.col("prev_tmax") + F.lit(0.5) * F.col("mean15_tmax")
+        return test.select("station", "time", blend.alias("predicted_tmax"))
+    # Huber loss keeps the few damaged targets that remain from steering the fit.
+    model = LinearRegression(featuresCol="features", labelCol="tmax", loss="huber", regParam=0.0, maxIter=200).fit(train)
     scored = model.transform(assembler.transform(test))
     return scored.select("station", "time", F.col("prediction").alias("predicted_tmax"))
 
@@ -115,8 +119,11 @@ def climate_zones(daily: DataFrame, zones: int = 4, seed: int = 7) -> DataFrame:
         *[F.coalesce(F.col(c), p_mean).alias(c) for c in p_cols],
     ).where(F.col("months") > 0)
     vec = VectorAssembler(inputCols=t_cols + p_cols, outputCol="raw").transform(filled)
+    places = vec.limit(zones).count()
+    if places == 0:
+        return daily.sparkSession.createDataFrame([], "capital_id bigint, capital string, zone int, months int")
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
-    model = KMeans(k=zones, seed=seed, featuresCol="features", predictionCol="zone").fit(scaled)
+    model = KMeans(k=max(2, min(zones, places)), seed=seed, featuresCol="features", predictionCol="zone").fit(scaled)
     names = daily.select("capital_id", "capital").distinct()
     return model.transform(scaled).join(names, "capital_id").select(
         "capital_id", "capital", F.col("zone").cast("int").alias("zone"), "months"

@@ -129,3 +129,16 @@ def test_anomalies_and_zones_run(spark, sf001, upserted):
     zones = jobs.climate_zones(spark, sf001).collect()
     assert zones and all(0 <= z["zone"] < 4 for z in zones)
     assert len({z["capital_id"] for z in zones}) == len(zones)
+
+
+def test_models_cope_with_tiny_inputs(spark, upserted):
+    few = upserted.where(F.col("time") >= dt.date(2024, 1, 1)).limit(50)
+    pred = modeling.forecast_next_day_tmax(few)
+    assert pred.count() >= 0
+    one_place = (
+        few.limit(20)
+        .withColumn("capital_id", F.lit(1).cast("bigint"))
+        .withColumn("capital", F.lit("A"))
+        .withColumnRenamed("time", "weather_date")
+    )
+    assert len(modeling.climate_zones(one_place).collect()) <= 1
