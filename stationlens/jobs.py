@@ -214,6 +214,14 @@ def cold_waves(spark: SparkSession, root: str) -> DataFrame:
     return climate.cold_waves(_daily(Inputs(spark, root)))
 
 
+def monthly_anomaly_series(spark: SparkSession, root: str) -> DataFrame:
+    return climate.monthly_anomaly_series(_daily(Inputs(spark, root)))
+
+
+def heavy_precipitation_days(spark: SparkSession, root: str) -> DataFrame:
+    return climate.heavy_precipitation_days(_daily(Inputs(spark, root)))
+
+
 def degree_days(spark: SparkSession, root: str) -> DataFrame:
     return climate.degree_days(_daily(Inputs(spark, root)))
 

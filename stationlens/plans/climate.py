@@ -264,3 +264,52 @@ def fill_short_gaps(upserted: DataFrame, longest_gap: int = 3) -> DataFrame:
             for t in temps
         ],
     )
+
+
+def monthly_anomaly_series(daily: DataFrame) -> DataFrame:
+    """Each place's monthly mean tmax and precipitation against its 1991-2020 normals.
+
+    tmax_anomaly is the month's mean tmax minus the normal for that calendar
+    month; prcp_expected is the normal daily precipitation times the month's
+    days that report precipitation, and prcp_anomaly the total minus it.
+    """
+    months = daily.groupBy(
+        "capital_id", F.year("weather_date").alias("year"), F.month("weather_date").alias("month")
+    ).agg(
+        _mean("tmax").alias("tmax_mean"),
+        _total("prcp").alias("prcp_total"),
+        F.count("prcp").alias("prcp_days"),
+    )
+    normals = climate_normals(daily).select("capital_id", "month", "tmax_normal", "prcp_per_day")
+    joined = months.join(normals, ["capital_id", "month"], "left")
+    expected = F.col("prcp_per_day") * F.col("prcp_days")
+    return joined.select(
+        "capital_id",
+        "year",
+        "month",
+        "tmax_mean",
+        "tmax_normal",
+        (F.col("tmax_mean") - F.col("tmax_normal")).alias("tmax_anomaly"),
+        "prcp_total",
+        expected.alias("prcp_expected"),
+        (F.col("prcp_total").cast("double") - expected).alias("prcp_anomaly"),
+    )
+
+
+# Share of a place's rainy days that count as heavy: those above this percentile.
+HEAVY_PERCENTILE = 0.95
+
+
+def heavy_precipitation_days(daily: DataFrame, percentile: float = HEAVY_PERCENTILE) -> DataFrame:
+    """Per place and year, the days whose precipitation exceeds the place's own
+    95th percentile of rainy-day precipitation (exact, interpolated), with that threshold."""
+    rainy = daily.where(F.col("prcp") > 0)
+    thresholds = rainy.groupBy("capital_id").agg(
+        F.percentile(F.col("prcp").cast("double"), percentile).alias("threshold")
+    )
+    heavy = rainy.join(thresholds, "capital_id").where(F.col("prcp").cast("double") > F.col("threshold"))
+    return heavy.groupBy("capital_id", F.year("weather_date").alias("year")).agg(
+        F.first("threshold").alias("threshold"),
+        F.count(F.lit(1)).alias("heavy_days"),
+        F.max("prcp").alias("wettest"),
+    )

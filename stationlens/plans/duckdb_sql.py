@@ -416,3 +416,18 @@ r AS ({_runs("cold", "capital_id", "weather_date")})
 SELECT r.capital_id, start_date, end_date, duration_days AS days,
        (SELECT min(tmin) FROM cold c WHERE c.capital_id = r.capital_id AND c.weather_date BETWEEN start_date AND end_date) AS lowest_tmin
 FROM r WHERE duration_days >= 3"""
+
+MONTHLY_ANOMALY_SERIES_SQL = f"""WITH {_BASE}, n AS ({_NORMALS}),
+m AS (SELECT capital_id, CAST(year(weather_date) AS INTEGER) AS year, CAST(month(weather_date) AS INTEGER) AS month,
+             avg(tmax::DOUBLE) AS tmax_mean, CAST(sum(prcp) AS DECIMAL(20,2)) AS prcp_total, count(prcp) AS prcp_days
+      FROM daily GROUP BY ALL)
+SELECT m.capital_id, m.year, m.month, m.tmax_mean, n.tmax_normal, m.tmax_mean - n.tmax_normal AS tmax_anomaly,
+       m.prcp_total, n.prcp_per_day * m.prcp_days AS prcp_expected,
+       m.prcp_total::DOUBLE - n.prcp_per_day * m.prcp_days AS prcp_anomaly
+FROM m LEFT JOIN n ON n.capital_id = m.capital_id AND n.month = m.month"""
+
+HEAVY_PRECIPITATION_DAYS_SQL = f"""WITH {_BASE}, r AS (SELECT * FROM daily WHERE prcp > 0),
+t AS (SELECT capital_id, quantile_cont(prcp::DOUBLE, 0.95) AS threshold FROM r GROUP BY capital_id)
+SELECT r.capital_id, CAST(year(r.weather_date) AS INTEGER) AS year, t.threshold, count(*) AS heavy_days, max(r.prcp) AS wettest
+FROM r JOIN t ON t.capital_id = r.capital_id WHERE r.prcp::DOUBLE > t.threshold
+GROUP BY r.capital_id, year(r.weather_date), t.threshold"""

@@ -48,6 +48,8 @@ CASES = [
     ("unlinked_places", q.UNLINKED_PLACES_SQL),
     ("windiest_days", q.WINDIEST_DAYS_SQL),
     ("cold_waves", q.COLD_WAVES_SQL),
+    ("monthly_anomaly_series", q.MONTHLY_ANOMALY_SERIES_SQL),
+    ("heavy_precipitation_days", q.HEAVY_PRECIPITATION_DAYS_SQL),
 ]
 
 
