@@ -110,3 +110,16 @@ def test_runs_match_brute_force(spark, days):
     got = runs_of(spark, days) if days else []
     assert got == brute_force_runs(days)
     assert sum(n for _, _, n in got) == len(set(days))
+
+
+@pytest.mark.parametrize("job", ["clean_observations", "read_landed_observations", "typed_observations"])
+def test_missing_column_fails_early(spark, sf001, job):
+    from stationlens.plans import cleaning as c
+    from stationlens.sources import landing
+    from stationlens.tables import Inputs
+
+    landed = Inputs(spark, sf001).landed_obs.drop("tmin")
+    fn = {"clean_observations": c.clean_observations, "read_landed_observations": landing.read_landed_observations,
+          "typed_observations": c.typed_observations}[job]
+    with pytest.raises(ValueError, match="tmin"):
+        fn(landed)
