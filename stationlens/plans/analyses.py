@@ -157,7 +157,7 @@ def place_totals(summary: DataFrame) -> DataFrame:
     humid = F.col("rhum_n") > 0
     return summary.groupBy("capital").agg(
         F.max(humid).alias("has_humidity"),
-        (F.sum("rhum_sum") / F.sum("rhum_n")).alias("mean_rhum"),
+        F.try_divide(F.sum("rhum_sum"), F.sum("rhum_n")).alias("mean_rhum"),
         F.count(F.when(dated & F.col("foggy"), F.lit(1))).alias("foggy_days"),
         F.sum(F.when(humid, F.col("humid_prcp_sum"))).cast("decimal(20,2)").alias("humid_precipitation"),
         F.count(F.when(dated & humid, F.lit(1))).alias("humid_days"),

@@ -172,7 +172,7 @@ def anomaly_detection(daily: DataFrame, catalog: DataFrame) -> DataFrame:
     stats = daily.where(F.col("tmax").isNotNull()).groupBy("station", F.month("time").alias("month")).agg(
         F.avg(_d("tmax")).alias("mu"), F.stddev(_d("tmax")).alias("sd"), F.count(F.lit(1)).alias("n")
     )
-    z = (_d("tmax") - F.col("mu")) / F.col("sd")
+    z = F.try_divide(_d("tmax") - F.col("mu"), F.col("sd"))
     hist = (
         daily.withColumn("month", F.month("time"))
         .join(stats, ["station", "month"])

@@ -7,6 +7,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from stationlens.plans import analyses, cleaning
 from stationlens.tables import MEASURES
@@ -112,3 +113,15 @@ def test_station_continuity(tables):
         ("Port Bel", D(2020, 2, 28), D(2020, 3, 1), 3), ("Alba", D(2020, 1, 4), D(2020, 1, 4), 1),
         ("Cora", D(2020, 1, 1), D(2020, 1, 1), 1), ("Dun", D(2020, 1, 1), D(2020, 1, 1), 1),
     ]
+
+
+def test_report_sections_with_a_place_lacking_humidity(spark, tables):
+    """A place with no humidity at all must not break the shared place totals."""
+    from stationlens.plans import report
+
+    curated, days, links, seed = tables
+    no_rhum = days.withColumn("rhum", F.when(F.col("capital") != "Alba", F.col("rhum")))
+    results = report.analysis_results(no_rhum, curated, links, seed)
+    foggiest = [r["capital"] for r in results["foggiest_places"].collect()]
+    assert "Alba" not in foggiest and foggiest
+    assert report.weather_report(spark, results).count() > 0
