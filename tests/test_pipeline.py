@@ -128,3 +128,20 @@ def test_upsert_merges_batches_in_any_cut(spark, sf001):
     want = jobs.upsert_observations(spark, sf001)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_report_over_published_tables_equals_report_over_landing(spark, sf001):
+    from stationlens.plans import pipeline
+    from stationlens.session import new_output_dir
+
+    t = Inputs(spark, sf001)
+    out = new_output_dir(spark, "published-report")
+    pipeline.write_clean_observations(spark, t.landed_obs, out)
+    pipeline.write_dimensions(spark, t.capital_seed, t.station_links, out)
+    names = pipeline.publish_curated(spark, out)
+    cells = pipeline.report_from_tables(
+        spark, spark.table(names.weather_data), spark.table(names.capitals), spark.table(names.stations)
+    )
+    direct = jobs.weather_report(spark, sf001)
+    assert cells.count() == direct.count() > 0
+    assert cells.exceptAll(direct).count() == 0
