@@ -320,13 +320,13 @@ def weather_report(spark: SparkSession, root: str) -> DataFrame:
     """Run the eleven analyses, register them as views and write the report dataset."""
     t = Inputs(spark, root)
     out = new_output_dir(spark, "weather_report")
-    curated_df = _curated(t).persist()
+    # No cache: the report is one plan, and Spark reuses the shared exchanges
+    # (curated rows, per-day summary, runs) across its sections.
+    curated_df = _curated(t)
     days = analyses.capital_days(curated_df, t.station_links, t.capital_seed)
     results = report.analysis_results(days, curated_df, t.station_links, t.capital_seed)
     report.register_views(results)
-    written = pipeline.write_report(spark, report.weather_report(spark, results), out)
-    curated_df.unpersist()
-    return written
+    return pipeline.write_report(spark, report.weather_report(spark, results), out)
 
 
 def acquire_observations(spark: SparkSession, root: str) -> DataFrame:

@@ -72,7 +72,7 @@ def report_from_tables(spark: SparkSession, weather: DataFrame, capitals: DataFr
     links = stations.select("id", F.col("capital_id").cast("string").alias("capital_id"))
     seed = capitals.select("id", "capital")
     rows = weather.select("station", "time", *[c for c in weather.columns if c not in ("id", "station", "time")])
-    days = analyses.capital_days(rows, links, seed).persist()
+    days = analyses.capital_days(rows, links, seed)
     results = report.analysis_results(days, rows, links, seed)
     report.register_views(results)
     return report.weather_report(spark, results)
