@@ -190,6 +190,10 @@ def monthly_climate(spark: SparkSession, root: str) -> DataFrame:
     return climate.monthly_climate(_daily(Inputs(spark, root)))
 
 
+def wind_climate(spark: SparkSession, root: str) -> DataFrame:
+    return climate.wind_climate(_daily(Inputs(spark, root)))
+
+
 def yearly_climate(spark: SparkSession, root: str) -> DataFrame:
     return climate.yearly_climate(_daily(Inputs(spark, root)))
 

@@ -54,6 +54,23 @@ def monthly_climate(daily: DataFrame) -> DataFrame:
     )
 
 
+# Peak gust (km/h) from which a day counts as a gale day.
+GALE_GUST_KMH = 75.0
+
+
+def wind_climate(daily: DataFrame, gale_gust: float = GALE_GUST_KMH) -> DataFrame:
+    """Monthly wind summary of every place: mean wind speed, strongest gust and gale days."""
+    gale = F.col("wpgt") >= F.lit(gale_gust).cast("decimal(10,2)")
+    return daily.groupBy(
+        "capital_id", F.year("weather_date").alias("year"), F.month("weather_date").alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("days"),
+        _mean("wspd").alias("wspd_mean"),
+        F.max("wpgt").alias("wpgt_max"),
+        _count_if(gale).alias("gale_days"),
+    )
+
+
 def yearly_climate(daily: DataFrame) -> DataFrame:
     return daily.groupBy("capital_id", F.year("weather_date").alias("year")).agg(
         F.count(F.lit(1)).alias("days"),

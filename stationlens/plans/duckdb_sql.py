@@ -431,3 +431,9 @@ t AS (SELECT capital_id, quantile_cont(prcp::DOUBLE, 0.95) AS threshold FROM r G
 SELECT r.capital_id, CAST(year(r.weather_date) AS INTEGER) AS year, t.threshold, count(*) AS heavy_days, max(r.prcp) AS wettest
 FROM r JOIN t ON t.capital_id = r.capital_id WHERE r.prcp::DOUBLE > t.threshold
 GROUP BY r.capital_id, year(r.weather_date), t.threshold"""
+
+WIND_CLIMATE_SQL = f"""WITH {_BASE}
+SELECT capital_id, CAST(year(weather_date) AS INTEGER) AS year, CAST(month(weather_date) AS INTEGER) AS month,
+       count(*) AS days, avg(wspd::DOUBLE) AS wspd_mean, max(wpgt) AS wpgt_max,
+       count(*) FILTER (WHERE wpgt >= 75) AS gale_days
+FROM daily GROUP BY ALL"""

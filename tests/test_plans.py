@@ -19,7 +19,7 @@ LAZY_JOBS = [
     "rolling_precipitation", "fog_share_by_month", "hottest_place_per_year", "pressure_drops",
     "temperature_anomalies", "fill_short_gaps", "landing_inventory", "archive_reconciliation",
     "snow_seasons", "frost_dates", "wettest_days", "dry_spells_per_year", "windiest_days", "cold_waves",
-    "monthly_anomaly_series", "heavy_precipitation_days",
+    "monthly_anomaly_series", "heavy_precipitation_days", "wind_climate",
     "approx_distinct_days", "approx_temperature_quantiles", "approx_heavy_stations",
     "approx_nearest_stations", "impute_from_neighbors",
 ]

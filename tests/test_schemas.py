@@ -7,6 +7,7 @@ import pytest
 from stationlens import jobs
 
 SCHEMAS = {
+    "wind_climate": "struct<capital_id:bigint,year:int,month:int,days:bigint,wspd_mean:double,wpgt_max:decimal(10,2),gale_days:bigint>",
     "all_condition_streaks": "struct<condition:string,capital:string,start_date:date,end_date:date,duration_days:bigint>",
     "approx_distinct_days": "struct<station:string,est_days:double>",
     "approx_heavy_stations": "struct<station:string,est_share:double>",

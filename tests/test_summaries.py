@@ -50,6 +50,7 @@ CASES = [
     ("cold_waves", q.COLD_WAVES_SQL),
     ("monthly_anomaly_series", q.MONTHLY_ANOMALY_SERIES_SQL),
     ("heavy_precipitation_days", q.HEAVY_PRECIPITATION_DAYS_SQL),
+    ("wind_climate", q.WIND_CLIMATE_SQL),
 ]
 
 
