@@ -64,8 +64,8 @@ def acquire(
     expected = acquisition.archive_chunk_rows(archive, matched)
     chunks = acquisition.plan_chunks(seed)
     todo = acquisition.stale_chunks(spark, expected, chunks, landing_root) if resume else chunks
-    to_land = expected.join(todo.select("capital_id", "y0"), ["capital_id", "y0"], "left_semi")
-    landed = landed_csv.land_chunks(spark, to_land, todo, landing_root)
+    to_land = expected.join(todo.select("capital_id", "y0", "path"), ["capital_id", "y0"])
+    landed = landed_csv.land_chunks(spark, to_land, landing_root)
 
     stations = acquisition.station_list(seed, catalog)
     station_path = f"{landing_root.rstrip('/')}/{STATION_LIST}.csv"

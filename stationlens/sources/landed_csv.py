@@ -10,6 +10,7 @@ file names pass through the driver, never rows.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,37 +32,33 @@ def _staging(root: str) -> str:
     return f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
 
 
-def land_chunks(spark: SparkSession, rows: DataFrame, chunks: DataFrame, landing_root: str) -> int:
-    """Write one CSV file with a header per chunk that has rows; returns the number of files.
+def land_chunks(spark: SparkSession, rows: DataFrame, landing_root: str) -> int:
+    """Write one CSV file with a header per landing path that has rows; returns the number of files.
 
-    `rows` holds capital_id, y0, station, time and the measures; `chunks`
-    holds capital_id, y0 and the landing `path` of each planned chunk.
+    `rows` holds the relative landing `path` of its chunk, station, time and
+    the measures. The write is partitioned by that path, so each folder name
+    carries its file's target (percent-escaped by Spark) and the files can be
+    moved without any row or plan passing through the driver.
     """
     staging = _staging(landing_root)
-    key = F.concat_ws("_", F.col("capital_id").cast("string"), F.col("y0").cast("string"))
-    keyed = rows.withColumn("_chunk", key)
     (
-        keyed.repartition("_chunk")
-        .sortWithinPartitions("_chunk", "time")
-        .select("_chunk", *OBSERVATION_HEADER)
-        .write.partitionBy("_chunk")
+        rows.select(F.col("path").alias("_target"), *OBSERVATION_HEADER)
+        .repartition("_target")
+        .sortWithinPartitions("_target", "time")
+        .write.partitionBy("_target")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(staging)
     )
-    targets = {
-        f"{r['capital_id']}_{r['y0']}": r["path"]
-        for r in chunks.select("capital_id", "y0", "path").collect()
-    }
     moved = 0
     for entry, is_dir, _ in files.list_dir(spark, staging):
-        if not is_dir or not entry.startswith("_chunk="):
+        if not is_dir or not entry.startswith("_target="):
             continue
-        chunk = entry.split("=", 1)[1]
+        target = unquote(entry.split("=", 1)[1])
         parts = [n for n, d, _ in files.list_dir(spark, f"{staging}/{entry}") if not d and n.endswith(".csv")]
-        if chunk in targets and parts:
-            files.move_file(spark, f"{staging}/{entry}/{parts[0]}", f"{landing_root.rstrip('/')}/{targets[chunk]}")
+        if parts:
+            files.move_file(spark, f"{staging}/{entry}/{parts[0]}", f"{landing_root.rstrip('/')}/{target}")
             moved += 1
     files.remove_own(spark, staging)
     return moved
