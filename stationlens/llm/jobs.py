@@ -8,8 +8,19 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stationlens.llm import bpe, decontamination, near_duplicates, personal_data, quality
+from stationlens.llm import (
+    bpe,
+    decontamination,
+    near_duplicates,
+    nearest_vectors,
+    personal_data,
+    quality,
+    repeated_bytes,
+    repeated_passages,
+    secret_spans,
+)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -39,3 +50,20 @@ def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
 
 def leaked_passages(spark: SparkSession, root: str) -> DataFrame:
     return decontamination.leaked_passages(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def nearest_vectors_of_every_fiftieth(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest of all vectors for each row whose vec_id is divisible by 50."""
+    return nearest_vectors.nearest_vectors(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def repeated_passages_report(spark: SparkSession, root: str) -> DataFrame:
+    return repeated_passages.repeated_passages(table(spark, root, "documents"))
+
+
+def secrets_report(spark: SparkSession, root: str) -> DataFrame:
+    return secret_spans.secrets_report(table(spark, root, "documents"))
+
+
+def repeated_bytes_report(spark: SparkSession, root: str) -> DataFrame:
+    return repeated_bytes.repeated_bytes_report(table(spark, root, "documents"))

@@ -58,17 +58,17 @@ class NeighbourVote:
         _, axes = np.linalg.eigh(terms.T @ terms)
         self.axes = np.ascontiguousarray(axes[:, -AXES:], np.float32)
         self.labels = labels.astype(np.float32)
-        self.vectors = self._project(weights)
+        self.vectors = self._unit(terms @ self.axes)
 
-    def _project(self, weights: np.ndarray) -> np.ndarray:
-        vectors = (weights * self.rarity) @ self.axes
+    @staticmethod
+    def _unit(vectors: np.ndarray) -> np.ndarray:
         return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
     def scores(self, texts: pa.Array, block: int = 256) -> np.ndarray:
         """The similarity-weighted share of label 1 among each text's nearest labelled documents."""
         out = []
         for first in range(0, len(texts), block):
-            cosines = self._project(term_weights(texts[first : first + block])) @ self.vectors.T
+            cosines = self._unit((term_weights(texts[first : first + block]) * self.rarity) @ self.axes) @ self.vectors.T
             k = min(NEIGHBOURS, cosines.shape[1])
             nearest = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
             votes = np.maximum(np.take_along_axis(cosines, nearest, axis=1), 1e-6) ** 8
