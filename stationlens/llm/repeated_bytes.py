@@ -9,6 +9,7 @@ in that order that agree over the whole length are repeats.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,12 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlens.llm.repeated_passages import _rolling
-from stationlens.llm.suffixes import MOST_SYMBOLS, suffix_ranks
+from stationlens.llm.suffixes import suffix_ranks
 from stationlens.llm.words import mix, slices, utf8
 from stationlens.session import shared_dir
 
 PIECE = 64
+CORES = 4
+#: Surroundings are ranked together in blocks of about so many bytes; those of one piece stay together.
+BLOCK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
+_SURROUNDINGS = "piece long, text_key long, start int, at int, inner boolean, bytes binary"
 _PLACE = "piece long, text_key long, place int, around long"
 
 
@@ -40,7 +45,7 @@ def _places(docs: DataFrame, length: int) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last in slices(batch["text"], 1 << 20):
+            for first, last in slices(batch["text"], 1 << 18):
                 raw, bounds = utf8(batch["text"][first:last])
                 raw, bounds = raw[bounds[0] : bounds[-1]], bounds - bounds[0]
                 if len(raw) < length:
@@ -87,9 +92,25 @@ def _repeats_in(texts: list[bytes], length: int) -> np.ndarray:
 
 
 def _sorted_repeats(pieces: DataFrame, length: int) -> DataFrame:
-    """Repeated strings among the surroundings (piece, text_key, start, bytes), as spans of their texts."""
+    """Repeated strings among the surroundings of pieces, as spans of their texts.
 
-    def search(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+    A surrounding has its text's key and place, and its piece begins at byte at.
+    """
+    step = (length - PIECE) // CORES
+
+    def cores(at: int, text: bytes) -> list[int]:
+        """Hashes of the piece with some of what is around it; any string of this length that holds the piece holds one of these."""
+        ends = ((at - k * step, at + PIECE + (CORES - 1 - k) * step) for k in range(CORES))
+        return [hash((k, text[begin:end])) for k, (begin, end) in enumerate(ends) if begin >= 0 and end <= len(text)]
+
+    def search(rows: list[tuple[int, int, int, bool, bytes]]) -> Iterator[pa.RecordBatch]:
+        own = [cores(at, text) for _, _, at, _, text in rows]
+        seen = Counter(core for each in own for core in each)
+        rows = [row for row, each in zip(rows, own, strict=True) if row[3] or any(seen[core] > 1 for core in each)]
+        if rows:
+            yield ranked([(key, start, text) for key, start, _, _, text in rows])
+
+    def ranked(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
         order, same = _repeats_in([r[2] for r in rows], length)
         sizes = np.array([len(r[2]) + 1 for r in rows])
         row = np.repeat(np.arange(len(rows)), sizes)[order]
@@ -106,18 +127,17 @@ def _sorted_repeats(pieces: DataFrame, length: int) -> DataFrame:
         return pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["text_key", "first", "end"])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple[int, int, bytes]] = []
+        rows: list[tuple[int, int, int, bool, bytes]] = []
         size, piece = 0, None
         for batch in batches:
-            for own, key, start, text in zip(*(batch[c].to_pylist() for c in ("piece", "text_key", "start", "bytes")), strict=True):
-                if own != piece and size > MOST_SYMBOLS // 4:
-                    yield search(rows)
+            for own, *row in zip(*(batch[c].to_pylist() for c in ("piece", "text_key", "start", "at", "inner", "bytes")), strict=True):
+                if own != piece and size > BLOCK_BYTES:
+                    yield from search(rows)
                     rows, size = [], 0
                 piece = own
-                rows.append((key, start, text))
-                size += len(text) + 1
-        if rows:
-            yield search(rows)
+                rows.append(tuple(row))
+                size += len(row[-1]) + 1
+        yield from search(rows)
 
     return pieces.repartition("piece").sortWithinPartitions("piece").mapInArrow(find, "text_key long, first long, end long")
 
@@ -137,12 +157,12 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     several = places.join(groups.where("low != high"), "piece").select("piece", "text_key", "place", "around", (F.col("one") == F.col("other")).alias("alike")).distinct().checkpoint()
     # Equal surroundings that begin at different places repeat as a whole; one of each kind is enough to compare with the others.
     begin = F.struct("text_key", F.greatest(F.col("place") - (width - 1), F.lit(0)).alias("begin"))
-    kinds = several.groupBy("piece", "around").agg(F.min(spot).alias("model"), (F.min(begin) != F.max(begin)).alias("repeats"), F.first("alike").alias("alike"))
+    kinds = several.groupBy("piece", "around").agg(F.min(spot).alias("model"), (F.min(begin) != F.max(begin)).alias("repeats"), (F.min("place") != F.max("place")).alias("inner"), F.first("alike").alias("alike"))
     whole = several.join(kinds.where("repeats").select("piece", "around"), ["piece", "around"])
     whole = whole.join(texts.select("text_key", "size"), "text_key").select(
         "text_key", F.greatest(F.col("place") - (width - 1), F.lit(0)).cast("long").alias("first"), F.least(F.col("place") + length, F.col("size")).alias("end")
     )
-    models = kinds.where("not alike or not repeats").select("piece", "model.text_key", "model.place")
+    models = kinds.where("not alike or not repeats").select("piece", "model.text_key", "model.place", (F.col("inner") & ~F.col("repeats")).alias("inner"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,10 +170,12 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
             starts = np.maximum(batch["place"].to_numpy() - width + 1, 0)
             ends = np.minimum(batch["place"].to_numpy() + length, np.diff(bounds))
             parts = [raw[b + s : b + e].tobytes() for b, s, e in zip(bounds[:-1], starts, ends, strict=True)]
-            yield pa.record_batch([batch["piece"], batch["text_key"], pa.array(starts, pa.int32()), pa.array(parts, pa.binary())], names=["piece", "text_key", "start", "bytes"])
+            columns = [batch["piece"], batch["text_key"], pa.array(starts, pa.int32()), pa.array(batch["place"].to_numpy() - starts, pa.int32()), batch["inner"], pa.array(parts, pa.binary())]
+            yield pa.record_batch(columns, names=["piece", "text_key", "start", "at", "inner", "bytes"])
 
-    keepers = docs.join(texts.select("text_key", F.col("keeper").alias("doc_id")), ["text_key", "doc_id"], "left_semi").select("text_key", "text")
-    pieces = keepers.join(models, "text_key").select("piece", "text_key", "place", "text").mapInArrow(cut, "piece long, text_key long, start int, bytes binary")
+    # One document stands for all that have its text.
+    models = models.join(texts.select("text_key", F.col("keeper").alias("doc_id")), "text_key")
+    pieces = docs.join(models, ["text_key", "doc_id"]).select("piece", "text_key", "place", "inner", "text").mapInArrow(cut, _SURROUNDINGS)
     return copies.union(whole).union(_sorted_repeats(pieces, length))
 
 
