@@ -25,6 +25,12 @@ def list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool, int]]:
     return [(s.getPath().getName(), bool(s.isDirectory()), int(s.getLen())) for s in fs.listStatus(p)]
 
 
+def folders_with(spark: SparkSession, pattern: str, name: str) -> list[str]:
+    """Full paths of the folders that match a glob pattern and hold a file of this name."""
+    fs, p = _fs(spark, f"{pattern}/{name}")
+    return [s.getPath().getParent().toString() for s in fs.globStatus(p) or []]
+
+
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """Full paths of the files below `path`, recursively."""
     fs, p = _fs(spark, path)

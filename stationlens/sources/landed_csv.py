@@ -46,6 +46,7 @@ def land_chunks(spark: SparkSession, rows: DataFrame, landing_root: str) -> int:
         .repartition("_target")
         .sortWithinPartitions("_target", "time")
         .write.partitionBy("_target")
+        .option("maxRecordsPerFile", 0)
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -57,6 +58,7 @@ def land_chunks(spark: SparkSession, rows: DataFrame, landing_root: str) -> int:
             continue
         target = unquote(entry.split("=", 1)[1])
         parts = [n for n, d, _ in files.list_dir(spark, f"{staging}/{entry}") if not d and n.endswith(".csv")]
+        _only_one(parts, target)
         if parts:
             files.move_file(spark, f"{staging}/{entry}/{parts[0]}", f"{landing_root.rstrip('/')}/{target}")
             moved += 1
@@ -64,18 +66,26 @@ def land_chunks(spark: SparkSession, rows: DataFrame, landing_root: str) -> int:
     return moved
 
 
+def _only_one(parts: list[str], target: str) -> None:
+    """Refuse to land a target that was written in several parts: the rest of its rows would be lost."""
+    if len(parts) > 1:
+        raise RuntimeError(f"{target} was written as {len(parts)} files instead of one")
+
+
 def land_table(spark: SparkSession, df: DataFrame, landing_root: str, name: str) -> str:
     """Land `df` as one CSV file with one header line at `<landing_root>/<name>.csv`."""
     staging = _staging(landing_root)
     (
-        df.coalesce(1)
-        .write.option("header", True)
+        df.repartition(1)
+        .write.option("maxRecordsPerFile", 0)
+        .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(staging)
     )
     part = [n for n, d, _ in files.list_dir(spark, staging) if not d and n.endswith(".csv")]
     target = f"{landing_root.rstrip('/')}/{name}.csv"
+    _only_one(part, target)
     if part:
         files.move_file(spark, f"{staging}/{part[0]}", target)
     files.remove_own(spark, staging)
@@ -122,5 +132,6 @@ def read_landed_typed(spark: SparkSession, landing_root: str) -> DataFrame:
 def content_digest(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Per key: row count and an order-independent checksum of the observation cells."""
     cells = [F.col("station"), F.col("time").cast("string"), *[F.col(m).cast("string") for m in MEASURES]]
-    h = F.xxhash64(*cells).cast("decimal(38,0)")
+    # The hash skips nulls, so a marker keeps a value and its empty neighbour in their places.
+    h = F.xxhash64(*(F.coalesce(c, F.lit("\u0000")) for c in cells)).cast("decimal(38,0)")
     return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), F.sum(h).alias("digest"))
