@@ -37,6 +37,20 @@ def _capital_days(t: Inputs) -> DataFrame:
     return analyses.capital_days(_curated(t), t.station_links, t.capital_seed)
 
 
+def _reported(t: Inputs) -> DataFrame:
+    """Typed rows for jobs that count a day once, however many rows report it."""
+    return cleaning.reported_rows(t.landed_obs)
+
+
+def _reported_capital_days(t: Inputs) -> DataFrame:
+    return analyses.capital_days(_reported(t), t.station_links, t.capital_seed)
+
+
+def _upserted(t: Inputs, *measures: str) -> DataFrame:
+    """The upserted daily table with only the measures a job reads."""
+    return cleaning.upsert_observations(t.landed_obs, measures)
+
+
 # Landing and cleaning ------------------------------------------------------
 
 def read_landed_observations(spark: SparkSession, root: str) -> DataFrame:
@@ -66,7 +80,7 @@ def shared_stations(spark: SparkSession, root: str) -> DataFrame:
 
 def unlinked_places(spark: SparkSession, root: str) -> DataFrame:
     t = Inputs(spark, root)
-    return places.unlinked_places(t.capital_seed, t.station_links, _curated(t))
+    return places.unlinked_places(t.capital_seed, t.station_links, _reported(t))
 
 
 # Report analyses -----------------------------------------------------------
@@ -96,23 +110,23 @@ def windiest_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sunny_streaks(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.sunny_streaks(_capital_days(Inputs(spark, root)))
+    return analyses.sunny_streaks(_reported_capital_days(Inputs(spark, root)))
 
 
 def foggy_streaks(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.foggy_streaks(_capital_days(Inputs(spark, root)))
+    return analyses.foggy_streaks(_reported_capital_days(Inputs(spark, root)))
 
 
 def rainy_streaks(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.rainy_streaks(_capital_days(Inputs(spark, root)))
+    return analyses.rainy_streaks(_reported_capital_days(Inputs(spark, root)))
 
 
 def dry_streaks(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.dry_streaks(_capital_days(Inputs(spark, root)))
+    return analyses.dry_streaks(_reported_capital_days(Inputs(spark, root)))
 
 
 def snowy_streaks(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.snowy_streaks(_capital_days(Inputs(spark, root)))
+    return analyses.snowy_streaks(_reported_capital_days(Inputs(spark, root)))
 
 
 def foggiest_places(spark: SparkSession, root: str) -> DataFrame:
@@ -124,34 +138,34 @@ def rainiest_places(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snowiest_places(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.snowiest_places(_capital_days(Inputs(spark, root)))
+    return analyses.snowiest_places(_reported_capital_days(Inputs(spark, root)))
 
 
 def station_continuity(spark: SparkSession, root: str) -> DataFrame:
     t = Inputs(spark, root)
-    return analyses.station_continuity(_curated(t), t.station_links, t.capital_seed)
+    return analyses.station_continuity(_reported(t), t.station_links, t.capital_seed)
 
 
 def all_condition_streaks(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.all_condition_streaks(_capital_days(Inputs(spark, root)))
+    return analyses.all_condition_streaks(_reported_capital_days(Inputs(spark, root)))
 
 
 def longest_streak_per_place(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.longest_streak_per_place(_capital_days(Inputs(spark, root)))
+    return analyses.longest_streak_per_place(_reported_capital_days(Inputs(spark, root)))
 
 
 def dry_spells_per_year(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.dry_spells_per_year(_capital_days(Inputs(spark, root)))
+    return analyses.dry_spells_per_year(_reported_capital_days(Inputs(spark, root)))
 
 
 # Station audits --------------------------------------------------------------
 
 def station_reporting_runs(spark: SparkSession, root: str) -> DataFrame:
-    return stations.station_reporting_runs(_curated(Inputs(spark, root)))
+    return stations.station_reporting_runs(_reported(Inputs(spark, root)))
 
 
 def station_gaps(spark: SparkSession, root: str) -> DataFrame:
-    return stations.station_gaps(_curated(Inputs(spark, root)))
+    return stations.station_gaps(_reported(Inputs(spark, root)))
 
 
 def station_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -182,84 +196,85 @@ def archive_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 # Climate summaries -----------------------------------------------------------
 
-def _daily(t: Inputs) -> DataFrame:
-    return climate.daily_rows(cleaning.upsert_observations(t.landed_obs), t.station_links, t.capital_seed)
+def _daily(t: Inputs, *measures: str) -> DataFrame:
+    """Daily rows of every place with only the measures a job reads."""
+    return climate.daily_rows(_upserted(t, *measures), t.station_links, t.capital_seed)
 
 
 def monthly_climate(spark: SparkSession, root: str) -> DataFrame:
-    return climate.monthly_climate(_daily(Inputs(spark, root)))
+    return climate.monthly_climate(_daily(Inputs(spark, root), "tmax", "tmin", "prcp", "snwd", "tsun"))
 
 
 def wind_climate(spark: SparkSession, root: str) -> DataFrame:
-    return climate.wind_climate(_daily(Inputs(spark, root)))
+    return climate.wind_climate(_daily(Inputs(spark, root), "wspd", "wpgt"))
 
 
 def yearly_climate(spark: SparkSession, root: str) -> DataFrame:
-    return climate.yearly_climate(_daily(Inputs(spark, root)))
+    return climate.yearly_climate(_daily(Inputs(spark, root), "tmax", "tmin", "prcp", "snwd"))
 
 
 def climate_normals(spark: SparkSession, root: str) -> DataFrame:
-    return climate.climate_normals(_daily(Inputs(spark, root)))
+    return climate.climate_normals(_daily(Inputs(spark, root), "tmax", "tmin", "prcp"))
 
 
 def record_extremes_per_place(spark: SparkSession, root: str) -> DataFrame:
-    return climate.record_extremes_per_place(_daily(Inputs(spark, root)))
+    return climate.record_extremes_per_place(_daily(Inputs(spark, root), "tmax", "tmin"))
 
 
 def calendar_day_records(spark: SparkSession, root: str) -> DataFrame:
-    return climate.calendar_day_records(_daily(Inputs(spark, root)))
+    return climate.calendar_day_records(_daily(Inputs(spark, root), "tmax", "tmin"))
 
 
 def heat_waves(spark: SparkSession, root: str) -> DataFrame:
-    return climate.heat_waves(_daily(Inputs(spark, root)))
+    return climate.heat_waves(_daily(Inputs(spark, root), "tmax"))
 
 
 def cold_waves(spark: SparkSession, root: str) -> DataFrame:
-    return climate.cold_waves(_daily(Inputs(spark, root)))
+    return climate.cold_waves(_daily(Inputs(spark, root), "tmin"))
 
 
 def monthly_anomaly_series(spark: SparkSession, root: str) -> DataFrame:
-    return climate.monthly_anomaly_series(_daily(Inputs(spark, root)))
+    return climate.monthly_anomaly_series(_daily(Inputs(spark, root), "tmax", "tmin", "prcp"))
 
 
 def heavy_precipitation_days(spark: SparkSession, root: str) -> DataFrame:
-    return climate.heavy_precipitation_days(_daily(Inputs(spark, root)))
+    return climate.heavy_precipitation_days(_daily(Inputs(spark, root), "prcp"))
 
 
 def degree_days(spark: SparkSession, root: str) -> DataFrame:
-    return climate.degree_days(_daily(Inputs(spark, root)))
+    return climate.degree_days(_daily(Inputs(spark, root), "temp"))
 
 
 def rolling_precipitation(spark: SparkSession, root: str) -> DataFrame:
-    return climate.rolling_precipitation(cleaning.upsert_observations(Inputs(spark, root).landed_obs))
+    return climate.rolling_precipitation(_upserted(Inputs(spark, root), "prcp"))
 
 
 def fog_share_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return climate.fog_share_by_month(_daily(Inputs(spark, root)))
+    return climate.fog_share_by_month(_daily(Inputs(spark, root), "rhum", "prcp", "wspd"))
 
 
 def hottest_place_per_year(spark: SparkSession, root: str) -> DataFrame:
-    return climate.hottest_place_per_year(_daily(Inputs(spark, root)))
+    return climate.hottest_place_per_year(_daily(Inputs(spark, root), "tmax"))
 
 
 def pressure_drops(spark: SparkSession, root: str) -> DataFrame:
-    return climate.pressure_drops(cleaning.upsert_observations(Inputs(spark, root).landed_obs))
+    return climate.pressure_drops(_upserted(Inputs(spark, root), "pres"))
 
 
 def temperature_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    return climate.temperature_anomalies(_daily(Inputs(spark, root)))
+    return climate.temperature_anomalies(_daily(Inputs(spark, root), "tmax", "tmin", "prcp"))
 
 
 def snow_seasons(spark: SparkSession, root: str) -> DataFrame:
-    return climate.snow_seasons(_daily(Inputs(spark, root)))
+    return climate.snow_seasons(_daily(Inputs(spark, root), "snwd"))
 
 
 def frost_dates(spark: SparkSession, root: str) -> DataFrame:
-    return climate.frost_dates(_daily(Inputs(spark, root)))
+    return climate.frost_dates(_daily(Inputs(spark, root), "tmin"))
 
 
 def fill_short_gaps(spark: SparkSession, root: str) -> DataFrame:
-    return climate.fill_short_gaps(cleaning.upsert_observations(Inputs(spark, root).landed_obs))
+    return climate.fill_short_gaps(_upserted(Inputs(spark, root), "temp", "tmax", "tmin"))
 
 
 # Stations and places ---------------------------------------------------------
@@ -355,7 +370,7 @@ def approx_distinct_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_temperature_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_temperature_quantiles(_daily(Inputs(spark, root)))
+    return approx.approx_temperature_quantiles(_daily(Inputs(spark, root), "tmax"))
 
 
 def approx_heavy_stations(spark: SparkSession, root: str) -> DataFrame:
@@ -371,15 +386,15 @@ def approx_nearest_stations(spark: SparkSession, root: str) -> DataFrame:
 
 def impute_from_neighbors(spark: SparkSession, root: str) -> DataFrame:
     t = Inputs(spark, root)
-    return neighbors.impute_from_neighbors(cleaning.upsert_observations(t.landed_obs), t.station_catalog)
+    return neighbors.impute_from_neighbors(_upserted(t, "tmax"), t.station_catalog)
 
 
 def forecast_next_day_tmax(spark: SparkSession, root: str) -> DataFrame:
-    return modeling.forecast_next_day_tmax(cleaning.upsert_observations(Inputs(spark, root).landed_obs))
+    return modeling.forecast_next_day_tmax(_upserted(Inputs(spark, root), "tmax"))
 
 
 def climate_zones(spark: SparkSession, root: str) -> DataFrame:
-    return modeling.climate_zones(_daily(Inputs(spark, root)))
+    return modeling.climate_zones(_daily(Inputs(spark, root), "tmax", "tmin", "prcp"))
 
 
 def anomaly_detection(spark: SparkSession, root: str) -> DataFrame:

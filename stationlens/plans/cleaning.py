@@ -1,7 +1,8 @@
 """From landed text lines to typed and curated daily observations.
 
 * `typed_observations`: every landed line typed, nothing dropped.
-* `curated_rows`: each file's latest landing, typed, exact repeats dropped.
+* `reported_rows`: each file's latest landing, typed.
+* `curated_rows`: those rows with exact repeats dropped.
 * `clean_observations`: curated rows numbered per station: the fact table.
 * `upsert_observations`: one row per station and day, the latest landing wins.
 * `quarantine_bad_rows`: lines holding present but unusable cells.
@@ -9,6 +10,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,9 +39,18 @@ def typed_observations(landed: DataFrame) -> DataFrame:
     return landed.select("src_file", "line_no", "landed_at", *typed_columns())
 
 
+def reported_rows(landed: DataFrame) -> DataFrame:
+    """Each file's latest landing, typed, repeats included.
+
+    For jobs that count a day once however many rows report it: without the
+    duplicate removal Spark reads and shuffles only the columns they use.
+    """
+    return keep_latest_landing(landed).select(*typed_columns())
+
+
 def curated_rows(landed: DataFrame) -> DataFrame:
     """Each file's latest landing, typed, with rows equal in all typed columns kept once."""
-    return keep_latest_landing(landed).select(*typed_columns()).dropDuplicates(TYPED_COLUMNS)
+    return reported_rows(landed).dropDuplicates(TYPED_COLUMNS)
 
 
 def _with_day_key(rows: DataFrame) -> DataFrame:
@@ -72,30 +84,30 @@ def clean_observations(landed: DataFrame) -> DataFrame:
     Rows are hashed once on (station, day); the duplicate removal, the
     per-day numbering and the per-day counts all reuse that partitioning.
     """
-    rows = _with_day_key(keep_latest_landing(landed).select(*typed_columns()))
+    rows = _with_day_key(reported_rows(landed))
     rows = rows.repartition("station", "_day").dropDuplicates([*TYPED_COLUMNS, "_day"])
     return number_station_rows(rows)
 
 
-def latest_version(typed: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def latest_version(typed: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """One row per station and day: the row with the latest `landed_at`, ties to
     the greater `src_file`, then the greater `line_no`.
 
     Planned as a single aggregate of a struct maximum, which Spark combines on
     the map side before shuffling, so a station with many landings costs no
-    more than its number of distinct days after the combine.
+    more than its number of distinct days after the combine. Only `measures`
+    travel with the winner, so the scan reads no other measure.
     """
-    keys = keys or ["station", "time"]
-    winner = F.max(F.struct("landed_at", "src_file", "line_no", *MEASURES)).alias("_w")
-    return typed.groupBy(*keys).agg(winner).select(
-        *keys, *[F.col(f"_w.{m}").alias(m) for m in MEASURES], F.col("_w.landed_at").alias("updated_at")
+    winner = F.max(F.struct("landed_at", "src_file", "line_no", *measures)).alias("_w")
+    return typed.groupBy("station", "time").agg(winner).select(
+        "station", "time", *[F.col(f"_w.{m}").alias(m) for m in measures], F.col("_w.landed_at").alias("updated_at")
     )
 
 
-def upsert_observations(landed: DataFrame) -> DataFrame:
-    """Curated daily table keyed by station and day; the latest landing wins."""
+def upsert_observations(landed: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Curated daily table keyed by station and day, with the given measures; the latest landing wins."""
     typed = typed_observations(landed).where(F.col("time").isNotNull())
-    return latest_version(typed)
+    return latest_version(typed, measures)
 
 
 # Stored form of the upserted daily table: the winner's file and line are kept

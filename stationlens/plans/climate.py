@@ -22,9 +22,10 @@ NORMAL_END = "2020-12-31"
 
 
 def daily_rows(upserted: DataFrame, links: DataFrame, seed: DataFrame) -> DataFrame:
-    """Upserted daily rows attached to their places."""
+    """Upserted daily rows, with the measures they carry, attached to their places."""
     joined = attach_places(upserted, links, seed)
-    return joined.select("capital_id", "capital", "station", F.col("time").alias("weather_date"), *MEASURES)
+    measures = [m for m in MEASURES if m in upserted.columns]
+    return joined.select("capital_id", "capital", "station", F.col("time").alias("weather_date"), *measures)
 
 
 def _mean(c: str) -> Column:

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlens.plans import climate, neighbors
+from stationlens.session import shared_dir
 
 TRAIN_END = "2019-12-31"
 TEST_START = "2020-01-01"
@@ -77,57 +78,68 @@ def forecast_features(daily: DataFrame) -> DataFrame:
     )
 
 
+def _persistence_examples(spark: SparkSession) -> DataFrame:
+    """Eleven training rows saying "tomorrow is like today", from -50 to 50 degrees.
+
+    They always join the training rows: next to a real history they weigh
+    nothing, and with little or no history they are what the model falls back on.
+    """
+    degrees = (F.col("id") * 10).cast("double")
+    return spark.range(-5, 6).select(*[degrees.alias(c) for c in ["tmax", *FORECAST_FEATURES]])
+
+
 def forecast_next_day_tmax(daily: DataFrame) -> DataFrame:
     """Next-day maximum temperature for 2020-2025 from a linear model fitted on 1970-2019."""
     feats = forecast_features(daily)
     assembler = VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features")
-    train = assembler.transform(
-        feats.where((F.col("time") <= F.lit(TRAIN_END).cast("date")) & _plausible(F.col("tmax")).isNotNull())
+    history = feats.where((F.col("time") <= F.lit(TRAIN_END).cast("date")) & _plausible(F.col("tmax")).isNotNull())
+    examples = history.select("tmax", *FORECAST_FEATURES).unionByName(_persistence_examples(daily.sparkSession))
+    # Huber loss keeps the few damaged targets that remain from steering the fit.
+    model = LinearRegression(featuresCol="features", labelCol="tmax", loss="huber", regParam=0.0, maxIter=200).fit(
+        assembler.transform(examples)
     )
     test = feats.where(
         F.col("time").between(F.lit(TEST_START).cast("date"), F.lit(TEST_END).cast("date")) & F.col("tmax").isNotNull()
     )
-    if train.limit(len(FORECAST_FEATURES) + 1).count() <= len(FORECAST_FEATURES):
-        # Too little history to fit: blend yesterday with the recent fortnight.
-        blend = F.lit(0.5) * F.col("prev_tmax") + F.lit(0.5) * F.col("mean15_tmax")
-        return test.select("station", "time", blend.alias("predicted_tmax"))
-    # Huber loss keeps the few damaged targets that remain from steering the fit.
-    model = LinearRegression(featuresCol="features", labelCol="tmax", loss="huber", regParam=0.0, maxIter=200).fit(train)
     scored = model.transform(assembler.transform(test))
     return scored.select("station", "time", F.col("prediction").alias("predicted_tmax"))
 
 
 def climate_zones(daily: DataFrame, zones: int = 4, seed: int = 7) -> DataFrame:
-    """Places grouped into climate zones by k-means over their standardised monthly normals."""
+    """Places grouped into `zones` climate zones by k-means over their standardised monthly normals.
+
+    Fewer differing places than zones leave some zones empty; without any
+    place that reports temperatures in the normal period there are no rows.
+    """
     normals = climate.climate_normals(daily)
     wide = normals.groupBy("capital_id").pivot("month", list(range(1, 13))).agg(
         F.first("tmax_normal").alias("t"), F.first("prcp_per_day").alias("p")
     )
     t_cols = [f"{m}_t" for m in range(1, 13)]
     p_cols = [f"{m}_p" for m in range(1, 13)]
-    t_mean = sum(F.coalesce(F.col(c), F.lit(0.0)) for c in t_cols) / F.greatest(
-        F.lit(1), sum(F.col(c).isNotNull().cast("int") for c in t_cols)
-    )
-    p_mean = sum(F.coalesce(F.col(c), F.lit(0.0)) for c in p_cols) / F.greatest(
-        F.lit(1), sum(F.col(c).isNotNull().cast("int") for c in p_cols)
-    )
-    months = sum(F.col(c).isNotNull().cast("int") for c in t_cols)
-    filled = wide.select(
+
+    def mean_of(cols: list[str]) -> Column:
+        reported = F.array_compact(F.array(*cols))
+        total = F.aggregate(reported, F.lit(0.0), lambda a, x: a + x)
+        return total / F.greatest(F.lit(1), F.size(reported))
+
+    names = daily.select("capital_id", "capital").distinct()
+    filled = wide.join(names, "capital_id").select(
         "capital_id",
-        months.alias("months"),
-        *[F.coalesce(F.col(c), t_mean).alias(c) for c in t_cols],
-        *[F.coalesce(F.col(c), p_mean).alias(c) for c in p_cols],
+        "capital",
+        F.size(F.array_compact(F.array(*t_cols))).alias("months"),
+        *[F.coalesce(F.col(c), mean_of(t_cols)).alias(c) for c in t_cols],
+        *[F.coalesce(F.col(c), mean_of(p_cols)).alias(c) for c in p_cols],
     ).where(F.col("months") > 0)
-    vec = VectorAssembler(inputCols=t_cols + p_cols, outputCol="raw").transform(filled)
-    places = vec.limit(zones).count()
-    if places == 0:
-        return daily.sparkSession.createDataFrame([], "capital_id bigint, capital string, zone int, months int")
-    scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
-    model = KMeans(k=max(2, min(zones, places)), seed=seed, featuresCol="features", predictionCol="zone").fit(scaled)
-    names = daily.select("capital_id", "capital").distinct()
-    return model.transform(scaled).join(names, "capital_id").select(
-        "capital_id", "capital", F.col("zone").cast("int").alias("zone"), "months"
-    )
+    # One row per place: stored once, as fitting reads it again and again.
+    shared_dir(daily.sparkSession)
+    vectors = VectorAssembler(inputCols=t_cols + p_cols, outputCol="raw").transform(filled).checkpoint()
+    if vectors.isEmpty():  # nothing to fit a model on
+        return vectors.select("capital_id", "capital", F.lit(0).alias("zone"), "months")
+    scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vectors).transform(vectors)
+    # The row solver copes with fewer differing places than zones.
+    model = KMeans(k=zones, seed=seed, solver="row", featuresCol="features", predictionCol="zone").fit(scaled)
+    return model.transform(scaled).select("capital_id", "capital", F.col("zone").cast("int").alias("zone"), "months")
 
 
 # Plausible ranges of each measure in its unit.
@@ -149,55 +161,52 @@ HISTORY_MIN_VALUES = 30
 NEIGHBOUR_DEPARTURE = 15.0
 
 
-def anomaly_detection(daily: DataFrame, catalog: DataFrame) -> DataFrame:
+def anomaly_detection(daily: DataFrame, catalog: DataFrame, min_history: int = HISTORY_MIN_VALUES) -> DataFrame:
     """Station days whose readings look implausible, with the measure, reason and a score.
 
     Reasons: `range` (outside physical limits), `inconsistent` (tmin above
     tmax), `history` (tmax at least five standard deviations from the
-    station's own mean for that month) and `neighbours` (tmax at least 15
-    degrees from the mean of stations within 50 km that day).
+    station's own mean for that calendar month, judged from `min_history`
+    values on, as fewer give no usable deviation) and `neighbours` (tmax at
+    least 15 degrees from the mean of stations within 50 km that day).
+
+    The first three need only the station's own rows and are found in one pass.
     """
-    def flag(measure: str, cond: Column, reason: str, score: Column) -> DataFrame:
-        return daily.where(cond).select(
-            "station", "time", F.lit(measure).alias("measure"), _d(measure).alias("value"),
-            F.lit(reason).alias("reason"), score.cast("double").alias("score"),
+    def flag(measure: str, reason: str, cond: Column, score: Column) -> Column:
+        return F.when(
+            cond,
+            F.struct(
+                F.lit(measure).alias("measure"), _d(measure).alias("value"),
+                F.lit(reason).alias("reason"), score.cast("double").alias("score"),
+            ),
         )
 
-    parts = []
-    for m, (lo, hi) in PLAUSIBLE.items():
-        v = _d(m)
-        parts.append(flag(m, (v < lo) | (v > hi), "range", F.greatest(F.lit(lo) - v, v - F.lit(hi))))
-    parts.append(flag("tmin", _d("tmin") > _d("tmax"), "inconsistent", _d("tmin") - _d("tmax")))
-
-    stats = daily.where(F.col("tmax").isNotNull()).groupBy("station", F.month("time").alias("month")).agg(
-        F.avg(_d("tmax")).alias("mu"), F.stddev(_d("tmax")).alias("sd"), F.count(F.lit(1)).alias("n")
+    same_month = Window.partitionBy("station", F.month("time"))
+    judged = daily.select(
+        "station", "time", *PLAUSIBLE,
+        F.avg(_d("tmax")).over(same_month).alias("_mean"),
+        F.stddev(_d("tmax")).over(same_month).alias("_sd"),
+        F.count("tmax").over(same_month).alias("_n"),
     )
-    z = F.try_divide(_d("tmax") - F.col("mu"), F.col("sd"))
-    hist = (
-        daily.withColumn("month", F.month("time"))
-        .join(stats, ["station", "month"])
-        .where((F.col("n") >= HISTORY_MIN_VALUES) & (F.col("sd") > 0) & (F.abs(z) >= HISTORY_Z))
-        .select("station", "time", F.lit("tmax").alias("measure"), _d("tmax").alias("value"),
-                F.lit("history").alias("reason"), F.abs(z).alias("score"))
-    )
-    parts.append(hist)
+    z = F.abs(F.try_divide(_d("tmax") - F.col("_mean"), F.col("_sd")))
+    flags = [
+        flag(m, "range", (_d(m) < lo) | (_d(m) > hi), F.greatest(F.lit(lo) - _d(m), _d(m) - F.lit(hi)))
+        for m, (lo, hi) in PLAUSIBLE.items()
+    ]
+    flags.append(flag("tmin", "inconsistent", _d("tmin") > _d("tmax"), _d("tmin") - _d("tmax")))
+    flags.append(flag("tmax", "history", (F.col("_n") >= min_history) & (z >= HISTORY_Z), z))
+    own = judged.select("station", "time", F.inline(F.array_compact(F.array(*flags))))
 
-    pairs = neighbors.station_pairs(catalog)
     reported = daily.where(F.col("tmax").isNotNull()).select("station", "time", _d("tmax").alias("tmax"))
     around = (
-        reported.join(pairs, "station")
+        reported.join(neighbors.station_pairs(catalog), "station")
         .join(reported.select(F.col("station").alias("donor"), "time", F.col("tmax").alias("n_tmax")), ["donor", "time"])
         .groupBy("station", "time", "tmax")
         .agg(F.avg("n_tmax").alias("n_mean"))
     )
-    dep = F.abs(F.col("tmax") - F.col("n_mean"))
-    parts.append(
-        around.where(dep >= NEIGHBOUR_DEPARTURE).select(
-            "station", "time", F.lit("tmax").alias("measure"), F.col("tmax").alias("value"),
-            F.lit("neighbours").alias("reason"), dep.alias("score"),
-        )
+    departure = F.abs(F.col("tmax") - F.col("n_mean"))
+    nearby = around.where(departure >= NEIGHBOUR_DEPARTURE).select(
+        "station", "time", F.lit("tmax").alias("measure"), F.col("tmax").alias("value"),
+        F.lit("neighbours").alias("reason"), departure.alias("score"),
     )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return own.unionByName(nearby)

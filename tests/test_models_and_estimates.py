@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stationlens import jobs
 from stationlens.plans import cleaning, modeling, neighbors
 from stationlens.plans import duckdb_sql as q
-from stationlens.tables import Inputs
+from stationlens.tables import MEASURES, Inputs
 
 from .conftest import assert_same_rows, duck
 
@@ -131,14 +131,55 @@ def test_anomalies_and_zones_run(spark, sf001, upserted):
     assert len({z["capital_id"] for z in zones}) == len(zones)
 
 
-def test_models_cope_with_tiny_inputs(spark, upserted):
-    few = upserted.where(F.col("time") >= dt.date(2024, 1, 1)).limit(50)
-    pred = modeling.forecast_next_day_tmax(few)
-    assert pred.count() >= 0
+def test_each_anomaly_rule_on_built_rows(spark):
+    # Made-up readings: stations A and B lie about 11 km apart, H is far from both.
+    catalog = spark.createDataFrame(
+        [("A", 50.0, 10.0), ("B", 50.1, 10.0), ("H", 10.0, 10.0)], "id string, latitude double, longitude double"
+    )
+    january = [dt.date(y, 1, d) for y in (2001, 2002) for d in range(1, 31)]
+    rows = [("H", day, 10.0 + i % 2, 0.0, 50.0) for i, day in enumerate(january)]
+    rows += [
+        ("H", dt.date(2003, 1, 1), 40.0, 0.0, 50.0),  # far from the station's own Januaries
+        ("H", dt.date(2003, 7, 1), 40.0, 0.0, 50.0),  # the only July value: no history to judge by
+        ("A", dt.date(2003, 3, 1), 5.0, 7.0, 50.0),  # tmin above tmax
+        ("A", dt.date(2003, 3, 2), 5.0, 1.0, 120.0),  # humidity above 100 %
+        ("A", dt.date(2003, 3, 3), 25.0, 1.0, None),  # 15.0 above its neighbour; a day later only 14.9
+        ("B", dt.date(2003, 3, 3), 10.0, None, None),
+        ("A", dt.date(2003, 3, 4), 24.8, 1.0, None),
+        ("B", dt.date(2003, 3, 4), 9.9, None, None),
+    ]
+    daily = spark.createDataFrame(rows, "station string, time date, tmax double, tmin double, rhum double")
+    for m in MEASURES:
+        if m not in daily.columns:
+            daily = daily.withColumn(m, F.lit(None).cast("double"))
+    got = {(r["station"], r["time"], r["measure"], r["reason"]): r["score"]
+           for r in modeling.anomaly_detection(daily, catalog).collect()}
+    assert set(got) == {
+        ("H", dt.date(2003, 1, 1), "tmax", "history"),
+        ("A", dt.date(2003, 3, 1), "tmin", "inconsistent"),
+        ("A", dt.date(2003, 3, 2), "rhum", "range"),
+        ("A", dt.date(2003, 3, 3), "tmax", "neighbours"),
+        ("B", dt.date(2003, 3, 3), "tmax", "neighbours"),
+    }
+    assert got[("A", dt.date(2003, 3, 2), "rhum", "range")] == 20.0
+    assert got[("A", dt.date(2003, 3, 3), "tmax", "neighbours")] == 15.0
+
+
+def test_forecast_without_history_keeps_the_last_value(spark):
+    rows = [("A", dt.date(2021, 5, d), 12.0) for d in range(1, 5)]
+    daily = spark.createDataFrame(rows, "station string, time date, tmax double")
+    got = {r["time"]: r["predicted_tmax"] for r in modeling.forecast_next_day_tmax(daily).collect()}
+    assert set(got) == {dt.date(2021, 5, d) for d in range(2, 5)}
+    assert all(math.isclose(v, 12.0, abs_tol=0.1) for v in got.values())
+
+
+def test_zones_cope_with_one_or_no_place(spark, upserted):
+    few = upserted.where(F.col("time").between(dt.date(2010, 1, 1), dt.date(2010, 12, 31)) & F.col("tmax").isNotNull())
     one_place = (
         few.limit(20)
         .withColumn("capital_id", F.lit(1).cast("bigint"))
         .withColumn("capital", F.lit("A"))
         .withColumnRenamed("time", "weather_date")
     )
-    assert len(modeling.climate_zones(one_place).collect()) <= 1
+    assert len(modeling.climate_zones(one_place).collect()) == 1
+    assert modeling.climate_zones(one_place.where("false")).collect() == []

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from stationlens import jobs
+from stationlens.tables import MEASURES
 
 LAZY_JOBS = [
     "read_landed_observations", "typed_observations", "upsert_observations", "quarantine_bad_rows",
@@ -54,6 +55,21 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert scans and all("tmax" not in s and "prcp" not in s for s in scans)
 
 
+@pytest.mark.parametrize(
+    ("name", "measures"),
+    [("heat_waves", {"tmax"}), ("dry_streaks", {"prcp"}), ("frost_dates", {"tmin"}), ("station_gaps", set()),
+     ("rolling_precipitation", {"prcp"}), ("fog_share_by_month", {"rhum", "prcp", "wspd"})],
+)
+def test_jobs_read_only_their_own_measures(spark, sf001, name, measures):
+    df = getattr(jobs, name)(spark, sf001)
+    text = df._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    schemas = [ln for ln in text.splitlines() if ln.startswith("ReadSchema")]
+    read = {m for ln in schemas for m in MEASURES if f"{m}:" in ln}
+    assert schemas and read == measures
+
+
 def test_fact_table_rows_shuffle_once(spark, sf001):
     from stationlens.plans import cleaning
     from stationlens.tables import Inputs
