@@ -110,6 +110,12 @@ def upsert_observations(landed: DataFrame, measures: Sequence[str] = MEASURES) -
     return latest_version(typed, measures)
 
 
+def merge_versions(typed: DataFrame, *more: str) -> DataFrame:
+    """The winning typed line of each station and day, with its landing, file and line, so that it can compete again."""
+    order = ["landed_at", "src_file", "line_no", *MEASURES, *more]
+    return typed.groupBy("station", "time").agg(F.max(F.struct(*order)).alias("_w")).select("station", "time", "_w.*")
+
+
 # Stored form of the upserted daily table: the winner's file and line are kept
 # so that later merges can break ties between equal landing instants.
 UPSERT_STATE_SCHEMA = (
@@ -131,16 +137,8 @@ def merge_upsert(current: DataFrame, landed_batch: DataFrame) -> DataFrame:
     existing = current.select(
         F.col("updated_at").alias("landed_at"), "src_file", "line_no", "station", "time", *MEASURES
     )
-    merged = existing.unionByName(batch.select(*existing.columns))
-    winner = F.max(F.struct("landed_at", "src_file", "line_no", *MEASURES)).alias("_w")
-    return merged.groupBy("station", "time").agg(winner).select(
-        "station",
-        "time",
-        *[F.col(f"_w.{m}").alias(m) for m in MEASURES],
-        F.col("_w.landed_at").alias("updated_at"),
-        F.col("_w.src_file").alias("src_file"),
-        F.col("_w.line_no").alias("line_no"),
-    )
+    merged = merge_versions(existing.unionByName(batch.select(*existing.columns)))
+    return merged.select("station", "time", *MEASURES, F.col("landed_at").alias("updated_at"), "src_file", "line_no")
 
 
 def bad_cell(name: str) -> F.Column:
