@@ -24,10 +24,6 @@ def _flag(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
 
-def has(name: str) -> Column:
-    return F.col(name).isNotNull()
-
-
 def is_sunny(min_tsun: float = SUNNY_MIN_TSUN) -> Column:
     return _flag(F.col("tsun") >= F.lit(min_tsun))
 

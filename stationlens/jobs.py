@@ -1,9 +1,11 @@
 """Entry points: one function per job, each taking (spark, root).
 
 `root` is the folder holding the input tables as `<name>.parquet`. Each
-function reads the tables it needs and returns a lazy DataFrame; jobs that
-write outputs put them under a fresh folder of the session's shared
-checkpoint directory and return what they wrote, read back.
+function reads the tables it needs and returns a lazy DataFrame. Jobs that
+write take a further argument `out`, the folder for their tables: a rerun with
+the same folder replaces what readers see there, or merges into it or resumes
+where the job says so. Without it they use a fresh folder of the session's
+shared checkpoint directory. They return what they wrote, read back.
 """
 
 from __future__ import annotations
@@ -24,8 +26,8 @@ from stationlens.plans import (
     report,
     stations,
 )
-from stationlens.session import new_output_dir
-from stationlens.sources import landing
+from stationlens.session import new_output_dir, shared_dir
+from stationlens.sources import landed_csv, landing
 from stationlens.tables import Inputs
 
 
@@ -61,12 +63,16 @@ def typed_observations(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.typed_observations(Inputs(spark, root).landed_obs)
 
 
-def upsert_observations(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.upsert_observations(Inputs(spark, root).landed_obs)
+def upsert_observations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge the landed lines into the daily table stored in `out`; return the table."""
+    out = out or new_output_dir(spark, "upsert_observations")
+    pipeline.merge_landed_batch(spark, Inputs(spark, root).landed_obs, out)
+    return pipeline.daily_table(spark, out)
 
 
-def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.quarantine_bad_rows(Inputs(spark, root).landed_obs)
+def quarantine_bad_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the landed lines with unusable cells next to the curated tables in `out`."""
+    return pipeline.write_quarantine(spark, Inputs(spark, root).landed_obs, out or new_output_dir(spark, "quarantine_bad_rows"))
 
 
 def distinct_places(spark: SparkSession, root: str) -> DataFrame:
@@ -293,14 +299,22 @@ def plan_chunks(spark: SparkSession, root: str) -> DataFrame:
     return acquisition.plan_chunks(Inputs(spark, root).capital_seed)
 
 
-def station_list(spark: SparkSession, root: str) -> DataFrame:
+def station_list(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Land the station list as one CSV file in `out`; return its rows."""
     t = Inputs(spark, root)
-    return acquisition.station_list(t.capital_seed, t.station_catalog)
+    stations_df = acquisition.station_list(acquisition.place_stations(t.capital_seed, t.station_catalog), t.station_catalog)
+    landed_csv.land_table(spark, stations_df, out or new_output_dir(spark, "station_list"), acquire_flow.STATION_LIST)
+    return stations_df
 
 
 def chunk_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """The archive days of every planned chunk; the log tells how many chunks have data out of all."""
     t = Inputs(spark, root)
-    return acquisition.chunk_coverage(t.capital_seed, t.station_catalog, t.provider_daily)
+    shared_dir(spark)
+    matched = acquisition.place_stations(t.capital_seed, t.station_catalog)
+    coverage = acquisition.chunk_coverage(t.capital_seed, matched, t.provider_daily).checkpoint()
+    acquisition.report_coverage(coverage)
+    return coverage
 
 
 def link_distance_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -310,24 +324,24 @@ def link_distance_audit(spark: SparkSession, root: str) -> DataFrame:
 
 # Writing jobs ----------------------------------------------------------------
 
-def clean_observations(spark: SparkSession, root: str) -> DataFrame:
-    """Write the curated fact table under a fresh output folder; return it as written."""
-    out = new_output_dir(spark, "clean_observations")
+def clean_observations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the curated fact table; return it as written."""
+    out = out or new_output_dir(spark, "clean_observations")
     return pipeline.write_clean_observations(spark, Inputs(spark, root).landed_obs, out)
 
 
-def load_dimensions(spark: SparkSession, root: str) -> DataFrame:
+def load_dimensions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write curated capitals and stations (one file each); return the stations table."""
     t = Inputs(spark, root)
-    out = new_output_dir(spark, "load_dimensions")
+    out = out or new_output_dir(spark, "load_dimensions")
     _, stations_df = pipeline.write_dimensions(spark, t.capital_seed, t.station_links, out)
     return stations_df
 
 
-def publish_tables(spark: SparkSession, root: str) -> DataFrame:
+def publish_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the curated tables, publish them in the catalog and count what is readable."""
     t = Inputs(spark, root)
-    out = new_output_dir(spark, "publish_tables")
+    out = out or new_output_dir(spark, "publish_tables")
     pipeline.write_clean_observations(spark, t.landed_obs, out)
     pipeline.write_dimensions(spark, t.capital_seed, t.station_links, out)
     names = pipeline.publish_curated(spark, out)
@@ -335,10 +349,10 @@ def publish_tables(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(counts.collect(), counts.schema)
 
 
-def weather_report(spark: SparkSession, root: str) -> DataFrame:
+def weather_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Run the eleven analyses, register them as views and write the report dataset."""
     t = Inputs(spark, root)
-    out = new_output_dir(spark, "weather_report")
+    out = out or new_output_dir(spark, "weather_report")
     # No cache: the report is one plan, and Spark reuses the shared exchanges
     # (curated rows, per-day summary, runs) across its sections.
     curated_df = _curated(t)
@@ -348,19 +362,24 @@ def weather_report(spark: SparkSession, root: str) -> DataFrame:
     return pipeline.write_report(spark, report.weather_report(spark, results), out)
 
 
-def acquire_observations(spark: SparkSession, root: str) -> DataFrame:
+def acquire_observations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Land chunk files, the station list and the seed; return the landed rows read back."""
     t = Inputs(spark, root)
-    landing = new_output_dir(spark, "acquire_observations")
-    acquire_flow.acquire(spark, t.capital_seed, t.station_catalog, t.provider_daily, landing, resume=False)
-    return acquire_flow.landed_rows(spark, t.capital_seed, landing)
+    out = out or new_output_dir(spark, "acquire_observations")
+    acquire_flow.acquire(spark, t.capital_seed, t.station_catalog, t.provider_daily, out, resume=False)
+    return acquire_flow.landed_rows(spark, t.capital_seed, out)
+
+
+def clean_landed_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the curated tables from landed CSV files; here `root` is the landing folder that an acquisition filled."""
+    return acquire_flow.clean_landing(spark, root, out or new_output_dir(spark, "clean_landed_files"))
 
 
-def refresh_all(spark: SparkSession, root: str) -> DataFrame:
-    """The whole chain from seed, catalog and archive to the report, in a fresh work folder."""
+def refresh_all(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The whole chain from seed, catalog and archive to the report; in the same `out` it resumes after a stop."""
     t = Inputs(spark, root)
-    work = new_output_dir(spark, "refresh_all")
-    return acquire_flow.refresh_all(spark, t.capital_seed, t.station_catalog, t.provider_daily, work)
+    out = out or new_output_dir(spark, "refresh_all")
+    return acquire_flow.refresh_all(spark, t.capital_seed, t.station_catalog, t.provider_daily, out)
 
 
 # Approximate summaries -------------------------------------------------------

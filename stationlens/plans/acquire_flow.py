@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlens.plans import acquisition
+from stationlens.plans import acquisition, pipeline
+from stationlens.session import shared_dir, sized_broadcast
 from stationlens.sources import files, landed_csv
 from stationlens.tables import MEASURES
 
@@ -25,10 +26,11 @@ PLACE_SEED = "capitals"
 
 @dataclass(frozen=True)
 class Acquisition:
-    landing_root: str
     files_landed: int
     chunks_with_data: int
     chunks: int
+    #: The landing paths (src_file) of all chunks with data.
+    covered: DataFrame
 
 
 def _table_is_whole(spark: SparkSession, path: str, expected: DataFrame) -> bool:
@@ -60,14 +62,16 @@ def acquire(
     With `resume`, complete landed chunk files and a whole station list are
     kept and only what is missing or damaged is written.
     """
-    matched = acquisition.place_stations(seed, catalog)
+    shared_dir(spark)
+    # The match is stored, as the chunks, the station list and the coverage all need it.
+    matched = acquisition.place_stations(seed, catalog).checkpoint()
     expected = acquisition.archive_chunk_rows(archive, matched)
     chunks = acquisition.plan_chunks(seed)
     todo = acquisition.stale_chunks(spark, expected, chunks, landing_root) if resume else chunks
     to_land = expected.join(todo.select("capital_id", "y0", "path"), ["capital_id", "y0"])
     landed = landed_csv.land_chunks(spark, to_land, landing_root)
 
-    stations = acquisition.station_list(seed, catalog)
+    stations = acquisition.station_list(matched, catalog)
     station_path = f"{landing_root.rstrip('/')}/{STATION_LIST}.csv"
     if not (resume and _table_is_whole(spark, station_path, stations)):
         landed_csv.land_table(spark, stations, landing_root, STATION_LIST)
@@ -75,8 +79,9 @@ def acquire(
     if not (resume and _table_is_whole(spark, seed_path, seed)):
         landed_csv.land_table(spark, seed, landing_root, PLACE_SEED)
 
-    summary = acquisition.coverage_summary(acquisition.chunk_coverage(seed, catalog, archive)).first()
-    return Acquisition(landing_root, landed, int(summary["chunks_with_data"]), int(summary["chunks"]))
+    coverage = acquisition.chunk_coverage(seed, matched, archive).checkpoint()
+    covered = chunks.join(coverage.where("has_data"), ["capital_id", "y0"]).select(F.col("path").alias("src_file"))
+    return Acquisition(landed, *acquisition.report_coverage(coverage), covered)
 
 
 def landed_rows(spark: SparkSession, seed: DataFrame, landing_root: str) -> DataFrame:
@@ -97,6 +102,19 @@ def landed_station_list(spark: SparkSession, landing_root: str) -> DataFrame:
     )
 
 
+def clean_landing(spark: SparkSession, landing_root: str, curated_root: str, only: DataFrame | None = None) -> DataFrame:
+    """Write the curated tables from the CSV files under `landing_root`; returns the fact table as written.
+
+    `only` may name the chunk files to read, by their landing paths in src_file.
+    """
+    lines = landed_csv.read_landed_files(spark, landing_root)
+    if only is not None:
+        lines = lines.join(sized_broadcast(only), "src_file", "left_semi")
+    seed = spark.read.option("header", True).option("nullValue", "").csv(f"{landing_root.rstrip('/')}/{PLACE_SEED}.csv")
+    pipeline.write_dimensions(spark, seed, landed_station_list(spark, landing_root), curated_root)
+    return pipeline.write_clean_observations(spark, lines, curated_root)
+
+
 def refresh_all(
     spark: SparkSession,
     seed: DataFrame,
@@ -112,15 +130,11 @@ def refresh_all(
     every later stage writes a new complete version, so restarting after a
     stop anywhere, or running twice, gives the same tables and report.
     """
-    from stationlens.plans import pipeline
-
     root = work_root.rstrip("/")
     landing_root, curated_root, report_root = f"{root}/landing", f"{root}/curated", f"{root}/report"
-    acquire(spark, seed, catalog, archive, landing_root, resume=True)
-    lines = landed_csv.read_landed_files(spark, landing_root)
-    pipeline.write_clean_observations(spark, lines, curated_root)
-    landed_seed = spark.read.option("header", True).option("nullValue", "").csv(f"{landing_root}/{PLACE_SEED}.csv")
-    pipeline.write_dimensions(spark, landed_seed, landed_station_list(spark, landing_root), curated_root)
+    acquired = acquire(spark, seed, catalog, archive, landing_root, resume=True)
+    # Files of an earlier run whose chunk no longer has data are left out.
+    clean_landing(spark, landing_root, curated_root, acquired.covered)
     names = pipeline.publish_curated(spark, curated_root, database)
     cells = pipeline.report_from_tables(spark, spark.table(names.weather_data), spark.table(names.capitals), spark.table(names.stations))
     return pipeline.write_report(spark, cells, report_root)

@@ -19,6 +19,7 @@ FACT_TABLE = "weather_data"
 CAPITALS_TABLE = "capitals"
 STATIONS_TABLE = "stations"
 REPORT_TABLE = "weather_report"
+QUARANTINE_TABLE = "quarantine"
 
 
 def write_clean_observations(spark: SparkSession, landed: DataFrame, out_root: str) -> DataFrame:
@@ -32,6 +33,11 @@ def write_clean_observations(spark: SparkSession, landed: DataFrame, out_root: s
     return spark.read.parquet(path)
 
 
+def write_quarantine(spark: SparkSession, landed: DataFrame, out_root: str) -> DataFrame:
+    """Write the landed lines with unusable cells next to the curated tables; return them as written."""
+    return spark.read.parquet(curated.write_table(cleaning.quarantine_bad_rows(landed), out_root, QUARANTINE_TABLE))
+
+
 def write_dimensions(spark: SparkSession, seed: DataFrame, links: DataFrame, out_root: str) -> tuple[DataFrame, DataFrame]:
     """Write the curated capitals and stations tables, one file each; return both as written."""
     cap_path = curated.write_table(dimensions.curated_capitals(seed), out_root, CAPITALS_TABLE, files_out=1)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 # are broadcast only when they hold at most this many rows; beyond it the join
 # falls back to a shuffle join that Spark plans itself.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 512 * 1024 * 1024
 
 # Below this optimizer size estimate (bytes, after allowing for a tenfold
 # decompression) a side is small enough without counting it.
@@ -47,26 +48,28 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of `df` in bytes (from file sizes; no job runs)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """The size in bytes of all that `df` reads (from file sizes; no job runs)."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
 
 
 def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark `df` for broadcast only when it is provably small.
 
-    A side whose estimated size, allowing for decompression, is far below
-    the broadcast limit is broadcast straight away. Otherwise it is first
+    A side that reads little, allowing for decompression, is broadcast
+    straight away; it must not multiply its rows. Otherwise it is first
     materialised with a reliable checkpoint in the shared folder, so that
     counting it and using it read the stored rows instead of computing the
-    side twice; it is broadcast if it holds at most `limit` rows and joined
-    by shuffle otherwise.
+    side twice; it is broadcast if it holds at most `limit` rows of together
+    at most BROADCAST_BYTE_LIMIT bytes as text, and joined by shuffle otherwise.
     """
     if estimated_bytes(df) * _DECOMPRESSION_ALLOWANCE <= BROADCAST_ESTIMATE_LIMIT:
         return F.broadcast(df)
     shared_dir(df.sparkSession)
     stored = df.checkpoint(eager=True)
-    n = stored.limit(limit + 1).count()
-    return F.broadcast(stored) if n <= limit else stored
+    width = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    n, size = stored.limit(limit + 1).agg(F.count(F.lit(1)), F.coalesce(width, F.lit(0))).first()
+    return F.broadcast(stored) if n <= limit and size <= BROADCAST_BYTE_LIMIT else stored
 
 
 def require_columns(df: DataFrame, columns: list[str], what: str) -> None:

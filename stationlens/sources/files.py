@@ -44,15 +44,19 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
 
 
 def move_file(spark: SparkSession, src: str, dst: str) -> None:
-    """Move `src` to `dst`, replacing the content of an existing `dst`."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    sfs, sp = _fs(spark, src)
-    dfs, dp = _fs(spark, dst)
-    dfs.mkdirs(dp.getParent())
-    if not dfs.exists(dp) and sfs.rename(sp, dp):
+    """Rename `src` to `dst` in the same file system, taking the place of an existing `dst`."""
+    _, source = _fs(spark, src)
+    fs, target = _fs(spark, dst)
+    fs.mkdirs(target.getParent())
+    if not fs.exists(target):
+        if not fs.rename(source, target):
+            raise OSError(f"cannot move {src} to {dst}")
         return
-    jvm.org.apache.hadoop.fs.FileUtil.copy(sfs, sp, dfs, dp, True, True, conf)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(source, target, options)
 
 
 def remove_own(spark: SparkSession, path: str) -> None:

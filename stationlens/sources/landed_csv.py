@@ -10,6 +10,7 @@ file names pass through the driver, never rows.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ TYPED_SCHEMA = T.StructType(
     + [T.StructField(m, T.DoubleType()) for m in MEASURES]
 )
 LANDING_GLOB = "weather_result/*/*.csv"
+RENAMES_AT_ONCE = 16
 
 
 def _staging(root: str) -> str:
@@ -52,18 +54,17 @@ def land_chunks(spark: SparkSession, rows: DataFrame, landing_root: str) -> int:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(staging)
     )
-    moved = 0
-    for entry, is_dir, _ in files.list_dir(spark, staging):
-        if not is_dir or not entry.startswith("_target="):
-            continue
-        target = unquote(entry.split("=", 1)[1])
-        parts = [n for n, d, _ in files.list_dir(spark, f"{staging}/{entry}") if not d and n.endswith(".csv")]
-        _only_one(parts, target)
-        if parts:
-            files.move_file(spark, f"{staging}/{entry}/{parts[0]}", f"{landing_root.rstrip('/')}/{target}")
-            moved += 1
+    parts: dict[str, list[str]] = {}
+    for path in files.list_files(spark, staging):
+        folder, name = path.rsplit("/", 2)[1:]
+        if folder.startswith("_target=") and name.endswith(".csv"):
+            parts.setdefault(unquote(folder.split("=", 1)[1]), []).append(path)
+    for target, paths in parts.items():
+        _only_one(paths, target)
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        list(pool.map(lambda target: files.move_file(spark, parts[target][0], f"{landing_root.rstrip('/')}/{target}"), parts))
     files.remove_own(spark, staging)
-    return moved
+    return len(parts)
 
 
 def _only_one(parts: list[str], target: str) -> None:

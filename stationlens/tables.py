@@ -12,9 +12,7 @@ MEASURES = ["temp", "tmax", "tmin", "rhum", "prcp", "snwd", "wspd", "wpgt", "pre
 # Columns of a landed observation line.
 LANDED_COLUMNS = ["src_file", "line_no", "landed_at", "station", "time", *MEASURES]
 
-SEED_COLUMNS = ["id", "country", "capital", "lat", "lon", "iso2"]
 CATALOG_COLUMNS = ["id", "name", "country", "region", "latitude", "longitude", "elevation", "timezone"]
-LINK_COLUMNS = [*CATALOG_COLUMNS, "distance", "capital_id"]
 
 
 @dataclass(frozen=True)
