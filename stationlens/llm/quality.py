@@ -65,15 +65,21 @@ class NeighbourVote:
         return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
     def scores(self, texts: pa.Array, block: int = 256) -> np.ndarray:
-        """The similarity-weighted share of label 1 among each text's nearest labelled documents."""
+        """The similarity-weighted share of label 1 among each text's nearest labelled documents.
+
+        A text without terms is near none of them and gets the share among all.
+        """
         out = []
         for first in range(0, len(texts), block):
-            cosines = self._unit((term_weights(texts[first : first + block]) * self.rarity) @ self.axes) @ self.vectors.T
+            weights = term_weights(texts[first : first + block])
+            cosines = self._unit((weights * self.rarity) @ self.axes) @ self.vectors.T
             k = min(NEIGHBOURS, cosines.shape[1])
             nearest = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
-            votes = np.maximum(np.take_along_axis(cosines, nearest, axis=1), 1e-6) ** 8
-            out.append((votes * self.labels[nearest]).sum(axis=1) / votes.sum(axis=1))
-        return np.concatenate(out).astype(float) if out else np.zeros(0)
+            # The smallest votes are 0 in single precision.
+            votes = np.maximum(np.take_along_axis(cosines, nearest, axis=1).astype(float), 1e-6) ** 8
+            share = (votes * self.labels[nearest]).sum(axis=1) / votes.sum(axis=1)
+            out.append(np.where(weights.any(axis=1), share, self.labels.mean(dtype=float)))
+        return np.concatenate(out) if out else np.zeros(0)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED) -> NeighbourVote | None:

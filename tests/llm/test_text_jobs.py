@@ -162,3 +162,12 @@ def test_quality_learns_from_labels(spark, empty):
     assert len(scores) == 61 and all(r.predicted == r.doc_id % 2 for r in scores if r.doc_id < 60)
     assert quality.quality_scores(rows, labels.limit(0)).select("score").distinct().collect()[0].score == 0.5
     assert quality.quality_scores(empty, labels).count() == 0
+
+
+def test_texts_without_terms_get_the_labels_mean(spark):
+    texts = [prose(80, i) if i % 4 else " ".join(["again"] * 80) + f" {i}" for i in range(60)]
+    rows = spark.createDataFrame([(i, t, 0.0) for i, t in enumerate([*texts, None, "", "a", "ab"])], DOCS)
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(60)], "doc_id long, quality int")
+    scores = {r.doc_id: r.score for r in quality.with_quality(rows, quality.fit_quality(rows, labels)).collect()}
+    assert len(scores) == 64 and all(0 <= score <= 1 for score in scores.values())
+    assert [scores[i] for i in range(60, 64)] == [0.25] * 4
