@@ -127,16 +127,64 @@ def _digest():
     return F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("digest")
 
 
+def _banded(texts: DataFrame) -> DataFrame:
+    return texts.select("digest", F.posexplode("bands").alias("band", "value"))
+
+
 def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs of texts that share a band: each text with the first of its band, by three orders in turn.
+    """Pairs of texts that share a band: each text with the leader of its band.
+
+    The leader is the text that shares most bands with others, as the original of
+    many copies does. Each band has one, so a group of n texts gives n - 1 pairs a band.
+    """
+    banded = _banded(texts)
+    groups = banded.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1")
+    shared = banded.join(groups, ["band", "value"]).checkpoint()
+    central = shared.groupBy("digest").agg(F.sum("n").alias("met"))
+    leaders = shared.join(central, "digest").groupBy("band", "value").agg(F.max_by("digest", F.struct("met", "digest")).alias("leader"))
+    return shared.join(leaders, ["band", "value"]).where("digest != leader").select("leader", "digest").distinct()
+
+
+def _unsettled(texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """Texts that share a band with a text of another class, as (digest, root)."""
+    banded = _banded(texts).join(roots.withColumnRenamed("node", "digest"), "digest", "left").withColumn("root", F.coalesce("root", "digest"))
+    mixed = banded.groupBy("band", "value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("band", "value")
+    return banded.join(mixed, ["band", "value"]).select("digest", "root").distinct()
 
-    Each band has one leader, so a group of n texts gives n - 1 pairs a band and
-    at most three leaders stand for a group that agrees everywhere.
+
+def _rare_partners(docs: DataFrame, texts: DataFrame, rarity, least: float) -> DataFrame:
+    """All pairs of the texts (digest, root) that may be similar enough, but for those of one root.
+
+    With the elements of all texts in one order, the rarest first, the first one
+    that two similar texts share has most of either text's weight from it on. So
+    each text is looked up by its first elements only, and no such pair is missed.
     """
-    banded = texts.select("digest", F.posexplode("bands").alias("band", "value"))
-    order = F.xxhash64("digest", F.col("band") % 3)
-    leaders = banded.groupBy("band", "value").agg(F.min_by("digest", order).alias("leader"), F.count("*").alias("n")).where("n > 1")
-    return banded.join(leaders, ["band", "value"]).where("digest != leader").select("leader", "digest").distinct()
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last in slices(batch["text"], 1 << 20):
+                own, bounds = elements(batch["text"][first:last])
+                weight = rarity.value[_bucket(own)].astype(float)
+                row = np.repeat(np.arange(last - first), np.diff(bounds))
+                order = np.lexsort((own, -weight, row))
+                own, weight = own[order], weight[order]
+                sums = np.concatenate([[0], np.cumsum(weight)])
+                whole, rest = (sums[bounds[1:]] - sums[bounds[:-1]])[row], sums[bounds[1:]][row] - sums[:-1]
+                # The margin is for rounding.
+                kept = np.flatnonzero(rest >= (least - 1e-4) * whole)
+                part = batch.select(["digest", "root"]).slice(first, last - first).take(pa.array(row[kept]))
+                yield pa.record_batch([pa.array(own[kept].view(np.int64)), *part.columns, pa.array(whole[kept]), pa.array(rest[kept])], names=["element", "digest", "root", "whole", "rest"])
+
+    chosen = docs.select(_digest(), "text").join(texts, "digest").dropDuplicates(["digest"])
+    begun = chosen.mapInArrow(begin, "element long, digest binary, root binary, whole double, rest double").checkpoint()
+    # Texts of an element's largest class meet only the texts of others, so large classes make no pairs with themselves.
+    classes = begun.groupBy("element", "root").agg(F.count("*").alias("n"))
+    largest = classes.groupBy("element").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("classes")).where("classes > 1").drop("classes")
+    begun = begun.join(largest, "element")
+    others = begun.where("root != largest").select("element", *(F.col(c).alias(f"other_{c}") for c in ("digest", "root", "whole", "rest")))
+    met = begun.join(others, "element").where("root != other_root and (root = largest or digest < other_digest)")
+    met = met.where(F.least("rest", "other_rest") * (1 + least) >= (least - 1e-4) * (F.col("whole") + F.col("other_whole")))
+    return met.select(F.least("digest", "other_digest").alias("leader"), F.greatest("digest", "other_digest").alias("digest")).distinct()
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, rarity, least: float) -> DataFrame:
@@ -178,9 +226,10 @@ def text_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     sampler = docs.sparkSession.sparkContext.broadcast(WeightedSampler(rarity))
     signed = _signed(docs, sampler).checkpoint()
     texts = signed.where("bands is not null").groupBy("digest").agg(F.first("bands").alias("bands"))
-    pairs = _candidates(texts).checkpoint()
-    links = _verified(docs, pairs, docs.sparkSession.sparkContext.broadcast(rarity), least)
-    roots = connected(links).withColumnRenamed("node", "digest")
+    sent = docs.sparkSession.sparkContext.broadcast(rarity)
+    roots = connected(_verified(docs, _candidates(texts).checkpoint(), sent, least))
+    partners = _rare_partners(docs, _unsettled(texts, roots), sent, least).checkpoint()
+    roots = connected(_verified(docs, partners, sent, least).union(roots.select("root", "node"))).withColumnRenamed("node", "digest")
     return signed.join(roots, "digest", "left").select("doc_id", "digest", F.coalesce("root", "digest").alias("root"))
 
 

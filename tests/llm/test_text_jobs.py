@@ -6,6 +6,7 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -92,6 +93,29 @@ def test_near_duplicates_share_a_class(docs, empty):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
+def test_copies_unlike_each_other_join_their_original(spark):
+    # Made-up copies, each with four words changed: near the original, but less near each other.
+    original = prose(604, 6).split()
+    texts = [" ".join(original)]
+    for i in range(1000):
+        copy = list(original)
+        for k, place in enumerate(np.random.default_rng(i).choice(np.arange(20, 580, 10), 4, replace=False)):
+            copy[place] = f"e{i}x{k}"
+        texts.append(" ".join(copy))
+    rows = spark.createDataFrame([(i, t, 0.0) for i, t in enumerate(texts + [prose(8, 10_000 + i) for i in range(4000)])], DOCS).repartition(4)
+    rarity = near_duplicates.shingle_rarity(rows)
+    sets = [near_duplicates.elements(pa.array([t]))[0] for t in texts]
+
+    def similarity(a: np.ndarray, b: np.ndarray) -> float:
+        shared, every = (rarity[(s >> np.uint64(48)).astype(int)].sum() for s in (np.intersect1d(a, b), np.union1d(a, b)))
+        return shared / every
+
+    near = {i for i in range(1, 1001) if similarity(sets[0], sets[i]) >= 0.801}
+    assert len(near) > 900 and similarity(sets[1], sets[2]) < 0.8
+    classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(rows).collect()}
+    assert {i for i in near if classes[i] != 0} == set()
+
+
 def test_leaks_are_found_with_words_replaced(spark, docs, empty):
     item = LONG.split()[20:40]
     item[4] = item[11] = item[17] = "replaced"
