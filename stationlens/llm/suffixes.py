@@ -4,12 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
-#: Three names of so long a text still fit one 64-bit number.
-MOST_SYMBOLS = 2_000_000
-
 
 def suffix_ranks(text: np.ndarray) -> np.ndarray:
-    """The place of each suffix in alphabetical order; symbols are whole numbers from 1, at most MOST_SYMBOLS of them.
+    """The place of each suffix in alphabetical order; symbols are whole numbers from 1, below 2**31.
 
     Suffixes at places 1 and 2 modulo 3 are named by their first three symbols,
     and ranked by recursion on the names while some are equal. The others follow
@@ -23,7 +20,11 @@ def suffix_ranks(text: np.ndarray) -> np.ndarray:
     # A text of 3k + 1 symbols gets an empty suffix, so that the names of place 1 modulo 3 end with a smallest one.
     ones, twos = np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)
     sample = np.concatenate([ones, twos])
-    triples = (symbols[sample] * base + symbols[sample + 1]) * base + symbols[sample + 2]
+    pairs = symbols[:-1] * base + symbols[1:]
+    if base * base * max(base, n + 4) >= 1 << 63:
+        # Three symbols would not fit one number, so pairs get names in the same order first.
+        pairs = np.unique(pairs, return_inverse=True)[1]
+    triples = pairs[sample] * base + symbols[sample + 2]
     names, own = np.unique(triples, return_inverse=True)
     ranks = own if len(names) == len(sample) else suffix_ranks(own + 1)
     rank = np.zeros(n + 4, np.int64)
@@ -32,9 +33,9 @@ def suffix_ranks(text: np.ndarray) -> np.ndarray:
     zeros, ones, step = np.arange(0, n, 3), ones[ones < n], len(sample) + 2
     by_one = symbols[zeros] * step + rank[zeros + 1]
     order = np.argsort(by_one, kind="stable")
-    by_two = ((symbols[zeros] * base + symbols[zeros + 1]) * step + rank[zeros + 2])[order]
+    by_two = (pairs[zeros] * step + rank[zeros + 2])[order]
     before_ones = np.searchsorted(by_one[order], symbols[ones] * step + rank[ones + 1])
-    before_twos = np.searchsorted(by_two, (symbols[twos] * base + symbols[twos + 1]) * step + rank[twos + 2])
+    before_twos = np.searchsorted(by_two, pairs[twos] * step + rank[twos + 2])
     out = np.empty(n, np.int64)
     empty = int(n % 3 == 1)
     out[ones] = rank[ones] - 1 - empty + before_ones

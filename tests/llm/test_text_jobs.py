@@ -59,6 +59,13 @@ def test_suffix_ranks_equal_a_plain_sort():
         assert np.argsort(suffixes.suffix_ranks(text)).tolist() == order
 
 
+def test_suffix_ranks_hold_for_large_symbols():
+    for n in range(3, 60):
+        text = RNG.choice([1, 2_500_000, 2_999_999, 2**31 - 2], n)
+        order = sorted(range(n), key=lambda i: text[i:].tolist())
+        assert np.argsort(suffixes.suffix_ranks(text)).tolist() == order
+
+
 def test_repeated_bytes_equal_brute_force(docs, empty):
     texts = [(r.text or "").encode() for r in docs.collect()]
     starts: dict[bytes, int] = {}
