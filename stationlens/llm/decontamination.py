@@ -1,6 +1,6 @@
 """Find benchmark passages in documents with spaced seeds.
 
-Fixed masks over the words pick five of them and ignore the ones between, so a
+Fixed masks over the words pick a few of them and ignore the ones between, so a
 seed still agrees where an ignored word was replaced. Every place of every
 document is looked up among the benchmark's seeds; around each hit, the whole
 benchmark item is laid over the document and the equal words are counted.
@@ -21,6 +21,10 @@ from stationlens.llm.words import mix, slices, word_hashes
 #: Word positions that a seed reads. The two spaced masks find every item of 15 words with any 3 of them replaced;
 #: the plain one is for items of 5 to 9 words.
 MASKS = ((0, 1, 2, 5, 9), (0, 5, 6, 7, 8), (0, 1, 2, 3, 4))
+#: For items under SHORT words: any four of five words in a row. With a fifth of its words replaced, such an item
+#: still has five in a row with at most one replaced.
+SHORT = 12
+SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
 OVERLAP = T.StructType([
     T.StructField("item_id", T.LongType()),
     T.StructField("first_word", T.LongType()),
@@ -45,12 +49,17 @@ class SeedIndex:
         texts = items.column("text").combine_chunks()
         self.words, self.bounds = word_hashes(texts)
         self.ids = items.column("item_id").to_pylist()
-        self.seeds, self.places, self.seen = [], [], []
+        self.masks, self.seeds, self.places, self.seen = [], [], [], []
         item_of = np.repeat(np.arange(len(self.ids)), np.diff(self.bounds))
-        for mask in MASKS:
+        sizes = np.diff(self.bounds)
+        short = ((sizes >= 5) & (sizes < SHORT))[item_of]
+        for mask in MASKS + SHORT_MASKS:
             seeds = _seeds(self.words, mask)
             whole = item_of[: len(seeds)] == item_of[mask[-1] :]
-            places = np.flatnonzero(whole)
+            places = np.flatnonzero(whole & short[: len(seeds)] if mask in SHORT_MASKS else whole)
+            if not len(places):
+                continue
+            self.masks.append(mask)
             order = np.argsort(seeds[places], kind="stable")
             self.places.append(places[order])
             self.seeds.append(seeds[places][order])
@@ -61,7 +70,7 @@ class SeedIndex:
     def hits(self, words: np.ndarray) -> np.ndarray:
         """Pairs of (place in words, place among the items' words) whose seeds agree."""
         found = [np.zeros((0, 2), np.int64)]
-        for mask, known, places, seen in zip(MASKS, self.seeds, self.places, self.seen, strict=True):
+        for mask, known, places, seen in zip(self.masks, self.seeds, self.places, self.seen, strict=True):
             seeds = _seeds(words, mask)
             at = np.flatnonzero(seen[seeds >> np.uint64(42)])
             low = np.searchsorted(known, seeds[at], "left")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 
 from stationlens.llm import bpe, decontamination, near_duplicates, nearest_vectors, personal_data, quality
 from stationlens.llm import repeated_bytes, repeated_passages, secret_spans, suffixes, token_counts
+from stationlens.llm.words import word_hashes
 
 DOCS = "doc_id long, text string, score double"
 RNG = np.random.default_rng(3)
@@ -134,6 +136,18 @@ def test_leaks_are_found_with_words_replaced(spark, docs, empty):
     assert decontamination.leaked_passages(empty, benchmark).count() == 0
 
 
+def test_short_items_are_found_with_any_fifth_of_their_words_replaced():
+    for n in range(5, 16):
+        item = [f"item{k}" for k in range(n)]
+        index = decontamination.SeedIndex(pa.table({"item_id": [7], "text": [" ".join(item)]}))
+        for replaced in combinations(range(n), n // 5):
+            text = ["before", *("new" if k in replaced else word for k, word in enumerate(item)), "after"]
+            found = index.overlaps(*word_hashes(pa.array([" ".join(text)])), 0.8)
+            assert [(f["item_id"], f["first_word"]) for f in found.get(0, [])] == [(7, 1)]
+    four = decontamination.SeedIndex(pa.table({"item_id": [7], "text": ["only four words here"]}))
+    assert four.overlaps(*word_hashes(pa.array(["only four words here too"])), 0.8) == {}
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     vectors = np.round(RNG.normal(size=(300, 8)), 1)
     vectors[200:] = vectors[100]
