@@ -20,6 +20,8 @@ from stationlens.llm import (
     repeated_bytes,
     repeated_passages,
     secret_spans,
+    vector_codes,
+    whitening,
 )
 
 
@@ -67,3 +69,12 @@ def secrets_report(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_bytes_report(spark: SparkSession, root: str) -> DataFrame:
     return repeated_bytes.repeated_bytes_report(table(spark, root, "documents"))
+
+
+def codes_of_vectors(spark: SparkSession, root: str) -> DataFrame:
+    return vector_codes.vector_codes(table(spark, root, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The eight leading components of every embedding; deviation as a long, null where it doesn't fit."""
+    return whitening.whitened_vectors(table(spark, root, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
