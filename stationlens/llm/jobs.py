@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stationlens.llm import (
     bpe,
     decontamination,
+    language_model,
     near_duplicates,
     nearest_vectors,
     personal_data,
@@ -78,3 +79,9 @@ def codes_of_vectors(spark: SparkSession, root: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The eight leading components of every embedding; deviation as a long, null where it doesn't fit."""
     return whitening.whitened_vectors(table(spark, root, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def language_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document scored by a model of the six sevenths that are not held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return language_model.language_scores(table(spark, root, "documents"), held_out)
