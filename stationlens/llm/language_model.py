@@ -29,6 +29,8 @@ from stationlens.session import shared_dir, ship_package
 
 MOST_WORDS = 60_000
 ENDINGS = 1024
+#: More than any word's class of frequency.
+FREQUENCIES = 64 * 16
 #: A longer word is known by a blank and a digest, which no word can equal.
 LONGEST_WORD = 64
 #: Weight of the words' overall shares in each state, in tokens.
@@ -56,6 +58,11 @@ def _is_digest() -> Column:
     return F.substring("word", 1, 1) == F.lit(bytearray(b" "))
 
 
+def _frequency() -> Column:
+    """A class of words whose counts n differ by less than a twentieth."""
+    return F.floor(F.log2("n") * 16)
+
+
 def _ending(word: bytes) -> int:
     return zlib.crc32(word[-2:]) % ENDINGS
 
@@ -96,27 +103,33 @@ class Vocabulary:
     symbols: dict[bytes, int]
     #: How often each symbol occurs, in training tokens; for endings one more, for words never seen.
     counts: np.ndarray
-    rare_up_to: int
+    #: The lowest class of frequency whose words are symbols.
+    rarest: int
     tokens: int
     distinct: int
 
     @classmethod
     def of(cls, counts: DataFrame, texts: int, most_words: int = MOST_WORDS) -> Vocabulary:
-        """The vocabulary of the word counts of so many texts. Of equally frequent words all or none are symbols."""
+        """The vocabulary of the word counts of so many texts.
+
+        Words are ranked in classes of nearly equal counts, all or none of a
+        class being symbols, so that no more than most_words reach the driver.
+        """
         short = counts.where(~_is_digest())
-        top = short.orderBy(F.desc("n")).limit(most_words + 1).select("word", "n").collect()
-        rare_up_to = top[-1].n if len(top) > most_words else 0
-        frequent = sorted((-r.n, bytes(r.word)) for r in top if r.n > rare_up_to)
+        classes = short.groupBy(_frequency().alias("frequency")).count().orderBy(F.desc("frequency")).collect()
+        words_from_here = np.cumsum([r["count"] for r in classes])
+        rarest = min((r.frequency for r, n in zip(classes, words_from_here, strict=True) if n <= most_words), default=FREQUENCIES)
+        frequent = sorted((-r.n, bytes(r.word)) for r in short.where(_frequency() >= rarest).select("word", "n").collect())
         symbols = {word: 1 + ENDINGS + at for at, (_, word) in enumerate(frequent)}
         tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         endings = np.ones(ENDINGS)
-        for r in counts.where(cls.is_rare(rare_up_to)).groupBy("ending").agg(F.sum(F.col("n") + 1).alias("n")).collect():
+        for r in counts.where(cls.is_rare(rarest)).groupBy("ending").agg(F.sum(F.col("n") + 1).alias("n")).collect():
             endings[r.ending] += r.n
-        return cls(symbols, np.concatenate([[texts], endings, [-n for n, _ in frequent]]), rare_up_to, tokens + texts, distinct + (texts > 0))
+        return cls(symbols, np.concatenate([[texts], endings, [-n for n, _ in frequent]]), rarest, tokens + texts, distinct + (texts > 0))
 
     @staticmethod
-    def is_rare(rare_up_to: int) -> Column:
-        return (F.col("n") <= rare_up_to) | _is_digest()
+    def is_rare(rarest: int) -> Column:
+        return (_frequency() < rarest) | _is_digest()
 
     def encode(self, text: bytes) -> tuple[np.ndarray, Counter[bytes]]:
         """The text's symbols, and its words that have none of their own."""
@@ -235,7 +248,7 @@ def language_scores(documents: DataFrame, held_out: Column, states: int = 8, rou
         score, "row long, doc_id long, held_out boolean, n_tokens long, known long, base double, chance double"
     )
     rare = encoded.select("row", F.explode(F.arrays_zip("words", "counts")).alias("w")).select("row", "w.words", "w.counts")
-    rare_counts = counts.where(Vocabulary.is_rare(vocabulary.rare_up_to)).select(F.col("word").alias("words"), "n")
+    rare_counts = counts.where(Vocabulary.is_rare(vocabulary.rarest)).select(F.col("word").alias("words"), "n")
     rare = rare.join(rare_counts, "words", "left").groupBy("row").agg(
         F.sum(F.col("counts") * F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_base"),
         F.sum(F.when(F.col("n").isNotNull(), F.col("counts"))).alias("rare_known"),
