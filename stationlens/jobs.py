@@ -10,7 +10,10 @@ shared checkpoint directory. They return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationlens.plans import (
     acquire_flow,
@@ -19,6 +22,7 @@ from stationlens.plans import (
     approx,
     cleaning,
     climate,
+    lookups,
     modeling,
     neighbors,
     pipeline,
@@ -27,7 +31,7 @@ from stationlens.plans import (
     stations,
 )
 from stationlens.session import new_output_dir, shared_dir
-from stationlens.sources import landed_csv, landing
+from stationlens.sources import landed_csv, landing, yearly
 from stationlens.tables import Inputs
 
 
@@ -75,6 +79,20 @@ def quarantine_bad_rows(spark: SparkSession, root: str, out: str | None = None)
     return pipeline.write_quarantine(spark, Inputs(spark, root).landed_obs, out or new_output_dir(spark, "quarantine_bad_rows"))
 
 
+def recover_damaged_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Repair damaged station ids and dates in the daily table stored in `out`, made first if there is none; return the days won."""
+    t = Inputs(spark, root)
+    out = out or new_output_dir(spark, "recover_damaged_lines")
+    if yearly.stored_years(spark, out, pipeline.DAILY_TABLE) is None:
+        pipeline.merge_landed_batch(spark, t.landed_obs, out)
+    return pipeline.recover_lines(spark, t.landed_obs, t.station_catalog, out)
+
+
+def station_day_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write every landed version of each station day with its period of validity; `plans.history.as_of` reads an instant."""
+    return pipeline.write_history(spark, Inputs(spark, root).landed_obs, out or new_output_dir(spark, "station_day_history"))
+
+
 def distinct_places(spark: SparkSession, root: str) -> DataFrame:
     return places.distinct_places(Inputs(spark, root).capital_seed)
 
@@ -200,6 +218,23 @@ def archive_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return stations.archive_reconciliation(cleaning.upsert_observations(t.landed_obs), t.provider_daily)
 
 
+# The log of station lookups ----------------------------------------------------
+
+def station_switches(spark: SparkSession, root: str) -> DataFrame:
+    return lookups.station_switches(Inputs(spark, root).station_lookups)
+
+
+def station_switch_bias(spark: SparkSession, root: str) -> DataFrame:
+    t = Inputs(spark, root)
+    return lookups.station_switch_bias(t.station_lookups, t.provider_daily)
+
+
+def refresh_station_links(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Bring the station list stored in `out` up to date with the latest lookups; return the places that changed."""
+    t = Inputs(spark, root)
+    return pipeline.refresh_links(spark, t.station_links, t.station_lookups, t.station_catalog, out or new_output_dir(spark, "refresh_station_links"))
+
+
 # Climate summaries -----------------------------------------------------------
 
 def _daily(t: Inputs, *measures: str) -> DataFrame:
@@ -247,6 +282,10 @@ def heavy_precipitation_days(spark: SparkSession, root: str) -> DataFrame:
     return climate.heavy_precipitation_days(_daily(Inputs(spark, root), "prcp"))
 
 
+def warming_trends(spark: SparkSession, root: str) -> DataFrame:
+    return climate.warming_trends(_daily(Inputs(spark, root), "tmax"))
+
+
 def degree_days(spark: SparkSession, root: str) -> DataFrame:
     return climate.degree_days(_daily(Inputs(spark, root), "temp"))
 
@@ -317,6 +356,14 @@ def chunk_coverage(spark: SparkSession, root: str) -> DataFrame:
     return coverage
 
 
+def acquisition_totals(spark: SparkSession, root: str) -> DataFrame:
+    """One row: how many planned chunks have archive days, and how many are planned."""
+    t = Inputs(spark, root)
+    matched = acquisition.place_stations(t.capital_seed, t.station_catalog)
+    coverage = acquisition.chunk_coverage(t.capital_seed, matched, t.provider_daily)
+    return coverage.agg(F.count_if("has_data").alias("processed_chunks"), F.count(F.lit(1)).alias("total_chunks"))
+
+
 def link_distance_audit(spark: SparkSession, root: str) -> DataFrame:
     t = Inputs(spark, root)
     return acquisition.link_distance_audit(t.station_links, t.capital_seed, t.station_catalog)
@@ -362,6 +409,22 @@ def weather_report(spark: SparkSession, root: str, out: str | None = None) -> Da
     return pipeline.write_report(spark, report.weather_report(spark, results), out)
 
 
+#: Landings from here on are what `report_changes` reports on.
+PREVIOUS_RELEASE = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+
+
+def report_changes(spark: SparkSession, root: str, since: dt.datetime = PREVIOUS_RELEASE) -> DataFrame:
+    """Report entries that landings from `since` on brought or removed."""
+    t = Inputs(spark, root)
+
+    def cells(landed: DataFrame) -> DataFrame:
+        rows = cleaning.curated_rows(landed)
+        days = analyses.capital_days(rows, t.station_links, t.capital_seed)
+        return report.weather_report(spark, report.analysis_results(days, rows, t.station_links, t.capital_seed))
+
+    return report.changed_entries(cells(t.landed_obs.where(F.col("landed_at") < F.lit(since))), cells(t.landed_obs))
+
+
 def acquire_observations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Land chunk files, the station list and the seed; return the landed rows read back."""
     t = Inputs(spark, root)
@@ -375,6 +438,11 @@ def clean_landed_files(spark: SparkSession, root: str, out: str | None = None) -
     return acquire_flow.clean_landing(spark, root, out or new_output_dir(spark, "clean_landed_files"))
 
 
+def tables_from_landing_folder(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write and publish the three curated tables from the landed CSV files in `root`; return the published fact table."""
+    return spark.table(pipeline.tables_from_folder(spark, root, out or new_output_dir(spark, "tables_from_landing_folder")).weather_data)
+
+
 def refresh_all(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The whole chain from seed, catalog and archive to the report; in the same `out` it resumes after a stop."""
     t = Inputs(spark, root)
@@ -403,6 +471,11 @@ def approx_nearest_stations(spark: SparkSession, root: str) -> DataFrame:
 
 # Neighbours and models -------------------------------------------------------
 
+def place_daily_series(spark: SparkSession, root: str) -> DataFrame:
+    t = Inputs(spark, root)
+    return neighbors.place_daily_series(t.capital_seed, t.station_catalog, t.provider_daily)
+
+
 def impute_from_neighbors(spark: SparkSession, root: str) -> DataFrame:
     t = Inputs(spark, root)
     return neighbors.impute_from_neighbors(_upserted(t, "tmax"), t.station_catalog)

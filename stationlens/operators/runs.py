@@ -1,4 +1,4 @@
-"""Runs of consecutive calendar days (gaps and islands).
+"""Runs of consecutive calendar days, and of equal values in a log (gaps and islands).
 
 Rows are first reduced to distinct (key, day) pairs, an aggregate that Spark
 combines on the map side, so a key with very many raw rows costs no more than
@@ -80,3 +80,32 @@ def longest_run(runs: DataFrame, keys: list[str], length: str = "duration_days")
         F.col("_r.end_date").alias("end_date"),
         F.col(f"_r.{length}").alias(length),
     )
+
+
+def equal_runs(rows: DataFrame, keys: list[str], at: str, values: list[str], by_month: bool = False) -> DataFrame:
+    """Longest runs of successive rows per key, in order of `at`, that agree in `values`; nulls are equal.
+
+    Returns `keys`, `values`, `first` and `last` (the run's own range of `at`),
+    `next` (where the key's next run starts, null for the last) and `rows`. No
+    key may have two rows with one `at`. With `by_month`, runs are first found
+    within each month, which many tasks share, so that a key with very many rows
+    reaches the second step with few rows a month, unless its values do change.
+    """
+    value = F.struct(*values)
+    runs = rows.select(*keys, value.alias("_value"), F.col(at).alias("first"), F.col(at).alias("last"), F.lit(1).cast("long").alias("rows"))
+    if by_month:
+        runs = _joined_runs(runs.withColumn("_month", F.date_trunc("month", "first")), [*keys, "_month"])
+    runs = _joined_runs(runs, keys)
+    following = F.lead("first").over(Window.partitionBy(*keys).orderBy("first")).alias("next")
+    return runs.select(*keys, *[F.col(f"_value.{v}").alias(v) for v in values], "first", "last", following, "rows")
+
+
+def _joined_runs(runs: DataFrame, keys: list[str]) -> DataFrame:
+    """Neighbouring runs of equal values made one."""
+    order = Window.partitionBy(*keys).orderBy("first")
+    # Before a key's first row lag gives no struct, which differs from a struct of nulls.
+    starts = ~F.col("_value").eqNullSafe(F.lag("_value").over(order))
+    numbered = runs.withColumn("_starts", starts.cast("int")).withColumn("_run", F.sum("_starts").over(order))
+    return numbered.groupBy(*keys, "_run").agg(
+        F.first("_value").alias("_value"), F.min("first").alias("first"), F.max("last").alias("last"), F.sum("rows").alias("rows")
+    ).drop("_run")

@@ -79,16 +79,27 @@ def number_station_rows(rows: DataFrame) -> DataFrame:
 
 
 def clean_observations(landed: DataFrame) -> DataFrame:
-    """The curated daily fact table: `id`, station, time and the typed measures.
+    """The curated daily fact table of each file's latest landing: `id`, station, time and the typed measures."""
+    return clean_lines(keep_latest_landing(landed))
+
+
+def clean_lines(lines: DataFrame) -> DataFrame:
+    """The curated daily fact table of lines that all count.
 
     Rows are hashed once on (station, day); the duplicate removal, the
     per-day numbering and the per-day counts all reuse that partitioning.
     """
-    rows = _with_day_key(reported_rows(landed))
+    rows = _with_day_key(lines.select(*typed_columns()))
     rows = rows.repartition("station", "_day").dropDuplicates([*TYPED_COLUMNS, "_day"])
     return number_station_rows(rows)
 
 
+def statements(typed: DataFrame) -> DataFrame:
+    """What each landing says of each station and day: its row with the greatest `src_file`, then `line_no`."""
+    said = F.max(F.struct("src_file", "line_no", *MEASURES)).alias("_w")
+    return typed.groupBy("station", "time", "landed_at").agg(said).select("station", "time", "landed_at", *[F.col(f"_w.{m}").alias(m) for m in MEASURES])
+
+
 def latest_version(typed: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """One row per station and day: the row with the latest `landed_at`, ties to
     the greater `src_file`, then the greater `line_no`.
@@ -125,19 +136,18 @@ UPSERT_STATE_SCHEMA = (
 )
 
 
-def merge_upsert(current: DataFrame, landed_batch: DataFrame) -> DataFrame:
-    """Merge a batch of landed lines into an existing upserted daily table.
+def merge_upsert(current: DataFrame, typed: DataFrame) -> DataFrame:
+    """Merge a batch of typed lines with a day into an existing upserted daily table.
 
     Existing rows carry their winning landing as `updated_at` together with the
     file and line that produced them (`src_file`, `line_no`); merging is the
     same latest-wins reduction over the union, so a batch applied twice, or the
     whole table cut into any sequence of batches, gives the same table.
     """
-    batch = typed_observations(landed_batch).where(F.col("time").isNotNull())
     existing = current.select(
         F.col("updated_at").alias("landed_at"), "src_file", "line_no", "station", "time", *MEASURES
     )
-    merged = merge_versions(existing.unionByName(batch.select(*existing.columns)))
+    merged = merge_versions(existing.unionByName(typed.select(*existing.columns)))
     return merged.select("station", "time", *MEASURES, F.col("landed_at").alias("updated_at"), "src_file", "line_no")
 
 

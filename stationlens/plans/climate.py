@@ -331,3 +331,42 @@ def heavy_precipitation_days(daily: DataFrame, percentile: float = HEAVY_PERCENT
         F.count(F.lit(1)).alias("heavy_days"),
         F.max("prcp").alias("wettest"),
     )
+
+
+DAYS_PER_DECADE = 3652.5
+
+
+def warming_trends(daily: DataFrame) -> DataFrame:
+    """The linear trend of each place's daily maximum, without its seasonal cycle, in degrees per decade.
+
+    A day's departure is its maximum less the mean of its calendar month over
+    all years; the trend is the slope of the least-squares line through the
+    departures. It follows from sums that tasks merge, one row a place and
+    month. They are whole numbers (days, hundredths of a degree), so they stay
+    exact, and adding a constant to all maxima changes nothing. Null for a
+    single day.
+    """
+    day, value = F.unix_date("weather_date").cast("long"), (F.col("tmax") * 100).cast("long")
+    months = daily.where(F.col("tmax").isNotNull()).groupBy("capital_id", F.month("weather_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(day).alias("x"),
+        F.sum(value).alias("y"),
+        F.sum(day * value).alias("xy"),
+        F.sum(day * day).alias("xx"),
+        F.min("weather_date").alias("first_day"),
+        F.max("weather_date").alias("last_day"),
+    )
+
+    def centred(products: str, a: str, b: str) -> Column:
+        """The sum of products of deviations from the means; only the last step rounds."""
+        n, ab, a, b = (F.col(c).cast("decimal(19,0)") for c in ("n", products, a, b))
+        return (n * ab - a * b).cast("double") / F.col("n")
+
+    places = months.withColumn("together", centred("xy", "x", "y")).groupBy("capital_id").agg(
+        *[F.sum(c).alias(c) for c in ("n", "x", "xx", "together")], F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")
+    )
+    trend = F.try_divide("together", centred("xx", "x", "x")) / 100 * DAYS_PER_DECADE
+    return places.select(
+        "capital_id", F.col("n").alias("days"), "first_day", "last_day",
+        F.when(F.abs(trend) < 1e-9, F.lit(0.0)).otherwise(trend).alias("trend"),
+    )

@@ -12,8 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlens.plans import analyses, cleaning, dimensions, report
-from stationlens.sources import catalog, curated
+from stationlens.plans import analyses, cleaning, dimensions, history, repairs, report
+from stationlens.plans import lookups as lookups_plan
+from stationlens.session import sized_broadcast
+from stationlens.sources import catalog, curated, landed_csv, yearly
+from stationlens.tables import LINK_COLUMNS, SEED_COLUMNS
 
 FACT_TABLE = "weather_data"
 CAPITALS_TABLE = "capitals"
@@ -28,9 +31,32 @@ def write_clean_observations(spark: SparkSession, landed: DataFrame, out_root: s
     Each file is sorted by station and day, so Parquet row-group statistics let
     later reads that filter on a station or a date range skip most of the data.
     """
-    fact = cleaning.clean_observations(landed).sortWithinPartitions("station", "time")
-    path = curated.write_table(fact, out_root, FACT_TABLE)
-    return spark.read.parquet(path)
+    return _write_fact(spark, cleaning.clean_observations(landed), out_root)
+
+
+def _write_fact(spark: SparkSession, fact: DataFrame, out_root: str) -> DataFrame:
+    return spark.read.parquet(curated.write_table(fact.sortWithinPartitions("station", "time"), out_root, FACT_TABLE))
+
+
+PLACES_FILE = "seeds/capitals.csv"
+STATIONS_FILE = "seeds/all_stations_data.csv"
+
+
+def tables_from_folder(spark: SparkSession, folder: str, out_root: str, database: str | None = None) -> Published:
+    """Write and publish the three curated tables from a folder of landed CSV files.
+
+    The folder holds one observation file a place and period (see
+    `landed_csv.LANDING_GLOB`), PLACES_FILE and STATIONS_FILE. Every file names
+    its columns in its first line; if one lacks an expected column, nothing is
+    written. A rerun with the same `out_root` replaces what readers find.
+    """
+    base = folder.rstrip("/")
+    lines = landed_csv.read_by_header(spark, f"{base}/{landed_csv.LANDING_GLOB}", landed_csv.OBSERVATION_HEADER)
+    seed = landed_csv.read_by_header(spark, f"{base}/{PLACES_FILE}", SEED_COLUMNS)
+    links = landed_csv.read_by_header(spark, f"{base}/{STATIONS_FILE}", LINK_COLUMNS)
+    _write_fact(spark, cleaning.clean_lines(lines), out_root)
+    write_dimensions(spark, seed, links, out_root)
+    return publish_curated(spark, out_root, database)
 
 
 def write_quarantine(spark: SparkSession, landed: DataFrame, out_root: str) -> DataFrame:
@@ -94,23 +120,76 @@ DAILY_TABLE = "daily"
 
 
 def merge_landed_batch(spark: SparkSession, landed_batch: DataFrame, out_root: str) -> DataFrame:
-    """Merge a batch of landed lines into the upserted daily table under `out_root`.
+    """Merge a batch of landed lines into the upserted daily table under `out_root`; return the table as stored.
 
-    New station days are inserted and older versions replaced; the result is
-    written as the table's next version and returned as written. Applying the
+    New station days are inserted and older versions replaced. Applying the
     same batch again, or the lines cut into any sequence of batches, gives
     the same table.
     """
-    existing = curated.latest_version(spark, out_root, DAILY_TABLE)
-    if existing is None:
-        current = spark.createDataFrame([], cleaning.UPSERT_STATE_SCHEMA)
-    else:
-        current = spark.read.parquet(existing)
-    merged = cleaning.merge_upsert(current, landed_batch)
-    path = curated.write_table(merged, out_root, DAILY_TABLE)
-    return spark.read.parquet(path)
+    typed = cleaning.typed_observations(landed_batch).where(F.col("time").isNotNull())
+    merge_daily(spark, typed, out_root)
+    return yearly.read_years(spark, out_root, DAILY_TABLE, cleaning.UPSERT_STATE_SCHEMA)
+
+
+def merge_daily(spark: SparkSession, typed: DataFrame, out_root: str, gone: DataFrame | None = None) -> None:
+    """Merge typed lines into the stored daily table, rewriting only the years they touch.
+
+    `gone` may name station ids whose stored days in these years are removed first.
+    """
+    years = [r.year for r in typed.select(F.year("time").alias("year")).distinct().collect()]
+    current = yearly.read_years(spark, out_root, DAILY_TABLE, cleaning.UPSERT_STATE_SCHEMA, years)
+    if gone is not None:
+        current = current.join(sized_broadcast(gone), "station", "left_anti")
+    yearly.replace_years(spark, cleaning.merge_upsert(current, typed), years, out_root, DAILY_TABLE)
 
 
 def daily_table(spark: SparkSession, out_root: str) -> DataFrame:
     """The upserted daily table as last merged: station, time, measures and updated_at."""
-    return curated.read_table(spark, out_root, DAILY_TABLE).drop("src_file", "line_no")
+    if yearly.stored_years(spark, out_root, DAILY_TABLE) is None:
+        raise FileNotFoundError(f"no daily table under {out_root}")
+    return yearly.read_years(spark, out_root, DAILY_TABLE, cleaning.UPSERT_STATE_SCHEMA).drop("src_file", "line_no")
+
+
+REPAIRS_TABLE = "repaired_lines"
+RECOVERED_TABLE = "recovered_days"
+
+
+def recover_lines(spark: SparkSession, landed: DataFrame, catalog: DataFrame, out_root: str) -> DataFrame:
+    """Merge lines with a repairable station id or date into the stored daily table; return the days it gained or changed.
+
+    Days stored under a repaired id move to the right station. Every repaired
+    line is listed in REPAIRS_TABLE with its old and new text. A second run
+    over the same table changes nothing and returns no days.
+    """
+    lines = spark.read.parquet(curated.write_table(repairs.repaired_lines(landed, catalog), out_root, REPAIRS_TABLE))
+    typed = cleaning.typed_observations(lines).where(F.col("time").isNotNull())
+    stored = yearly.read_years(spark, out_root, DAILY_TABLE, cleaning.UPSERT_STATE_SCHEMA)
+    won = spark.read.parquet(curated.write_table(repairs.won_days(typed, stored), out_root, RECOVERED_TABLE))
+    gone = lines.where(F.col("old_station") != F.col("station")).select(F.col("old_station").alias("station")).distinct()
+    merge_daily(spark, typed, out_root, gone)
+    return won
+
+
+HISTORY_TABLE = "station_day_history"
+
+
+def write_history(spark: SparkSession, landed: DataFrame, out_root: str) -> DataFrame:
+    """Write the history of all station days, sorted by station and day; return it as written."""
+    versions = history.station_day_history(landed).sortWithinPartitions("station", "time", "valid_from")
+    return spark.read.parquet(curated.write_table(versions, out_root, HISTORY_TABLE))
+
+
+LINKS_TABLE = "station_links"
+LINK_CHANGES_TABLE = "link_changes"
+
+
+def refresh_links(spark: SparkSession, links: DataFrame, lookups: DataFrame, catalog: DataFrame, out_root: str) -> DataFrame:
+    """Replace the station list stored under `out_root` by one that follows the latest lookups; return what changed.
+
+    The first run starts from `links`, later ones from the stored list.
+    """
+    stored = curated.latest_version(spark, out_root, LINKS_TABLE)
+    links = links if stored is None else spark.read.parquet(stored)
+    changes = curated.write_table(lookups_plan.link_changes(links, lookups), out_root, LINK_CHANGES_TABLE)
+    curated.write_table(lookups_plan.refreshed_links(links, lookups, catalog), out_root, LINKS_TABLE, files_out=1)
+    return spark.read.parquet(changes)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stationlens.session import shared_dir, sized_broadcast
 from stationlens.sources import files
 from stationlens.tables import MEASURES
 
@@ -118,6 +119,34 @@ def read_landed_files(spark: SparkSession, landing_root: str, strict_header: boo
     )
 
 
+def _headers(spark: SparkSession, pattern: str) -> DataFrame:
+    """Each file's path and the column names in its first line."""
+    lines = spark.read.text(pattern).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    # Within the part that starts a file, Spark numbers the lines in their order.
+    first = lines.where("start = 0").select("file", "value", F.monotonically_increasing_id().alias("at"))
+    names = F.transform(F.split("header", ","), lambda name: F.regexp_replace(name, r'^[\ufeff\s"]+|[\s"]+$', ""))
+    return first.groupBy("file").agg(F.min_by("value", "at").alias("header")).select("file", names.alias("names"))
+
+
+def read_by_header(spark: SparkSession, pattern: str, columns: list[str]) -> DataFrame:
+    """The given columns of all CSV files that match `pattern`, as text, found by each file's own header.
+
+    Files may order their columns differently and hold further ones. Empty
+    cells are null. A file that lacks one of the columns stops the read.
+    """
+    shared_dir(spark)
+    headers = _headers(spark, pattern).checkpoint()
+    lacking = F.array_except(F.array(*map(F.lit, columns)), "names")
+    for file, names in headers.select("file", lacking).where(F.size(lacking) > 0).limit(1).collect():
+        raise ValueError(f"{file} lacks the column(s) {', '.join(names)}")
+    width = headers.agg(F.max(F.size("names"))).first()[0] or len(columns)
+    cells = [f"c{i}" for i in range(width)]
+    rows = spark.read.schema(", ".join(f"{c} string" for c in cells)).option("header", True).option("nullValue", "").csv(pattern)
+    places = headers.select("file", *[(F.array_position("names", c) - 1).cast("int").alias(c) for c in columns])
+    found = rows.select(F.col("_metadata.file_path").alias("file"), F.array(*cells).alias("cells")).join(sized_broadcast(places), "file")
+    return found.select(*[F.nullif(F.get("cells", F.col(c)), F.lit("")).alias(c) for c in columns])
+
+
 def read_landed_typed(spark: SparkSession, landing_root: str) -> DataFrame:
     """Landed chunk files read with their typed schema, tolerant of damaged lines."""
     df = (

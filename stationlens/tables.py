@@ -12,8 +12,13 @@ MEASURES = ["temp", "tmax", "tmin", "rhum", "prcp", "snwd", "wspd", "wpgt", "pre
 # Columns of a landed observation line.
 LANDED_COLUMNS = ["src_file", "line_no", "landed_at", "station", "time", *MEASURES]
 
+SEED_COLUMNS = ["id", "country", "capital", "lat", "lon", "iso2"]
+
 CATALOG_COLUMNS = ["id", "name", "country", "region", "latitude", "longitude", "elevation", "timezone"]
 
+# Columns of the landed station list.
+LINK_COLUMNS = [*CATALOG_COLUMNS, "distance", "capital_id"]
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -41,6 +46,10 @@ class Inputs:
     def station_catalog(self) -> DataFrame:
         return self.table("station_catalog")
 
+    @property
+    def station_lookups(self) -> DataFrame:
+        return self.table("station_lookups")
+
     @property
     def provider_daily(self) -> DataFrame:
         return self.table("provider_daily")
