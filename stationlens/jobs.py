@@ -118,19 +118,19 @@ def day_conditions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hottest_days(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.hottest_days(_capital_days(Inputs(spark, root)))
+    return analyses.hottest_days(analyses.contenders(_reported_capital_days(Inputs(spark, root)), "tmax"))
 
 
 def coldest_days(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.coldest_days(_capital_days(Inputs(spark, root)))
+    return analyses.coldest_days(analyses.contenders(_reported_capital_days(Inputs(spark, root)), "tmin", highest=False))
 
 
 def wettest_days(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.wettest_days(_capital_days(Inputs(spark, root)))
+    return analyses.wettest_days(analyses.contenders(_reported_capital_days(Inputs(spark, root)), "prcp"))
 
 
 def windiest_days(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.windiest_days(_capital_days(Inputs(spark, root)))
+    return analyses.windiest_days(analyses.contenders(_reported_capital_days(Inputs(spark, root)), "wpgt"))
 
 
 def sunny_streaks(spark: SparkSession, root: str) -> DataFrame:

@@ -35,6 +35,22 @@ def day_conditions(curated: DataFrame) -> DataFrame:
 
 # Extremes -----------------------------------------------------------------
 
+def contenders(days: DataFrame, measure: str, highest: bool = True, k: int = 10) -> DataFrame:
+    """The rows, repeats dropped, that can be among the k with the highest (or lowest) `measure`.
+
+    Rows as good as the k-th best distinct value are at least k. Finding that
+    value moves one row for each value, so repeats are looked for, which takes a
+    shuffle over all columns, only among the few rows that reach it. With fewer
+    than k values all rows stay.
+    """
+    values = days.select(measure).where(F.col(measure).isNotNull()).distinct()
+    best = values.orderBy(F.desc(measure) if highest else F.asc(measure)).limit(k)
+    last = F.min(measure) if highest else F.max(measure)
+    bound = best.agg(F.when(F.count(F.lit(1)) == k, last)).scalar()
+    reaches = F.col(measure) >= bound if highest else F.col(measure) <= bound
+    return days.where(F.when(bound.isNull(), True).otherwise(reaches)).distinct()
+
+
 def hottest_days(days: DataFrame, k: int = 10) -> DataFrame:
     """The k highest daily maxima; rows without tmax fill places only when needed."""
     order = [F.desc_nulls_last("tmax"), F.asc("capital"), F.asc_nulls_last("weather_date")]

@@ -53,8 +53,9 @@ def curated_rows(landed: DataFrame) -> DataFrame:
     return reported_rows(landed).dropDuplicates(TYPED_COLUMNS)
 
 
-def _with_day_key(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_day", F.coalesce(F.unix_date("time"), F.lit(_NO_DAY)))
+def _with_keys(rows: DataFrame) -> DataFrame:
+    """Add `_day` and `_station`, which also join where the day or the station is null."""
+    return rows.withColumn("_day", F.coalesce(F.unix_date("time"), F.lit(_NO_DAY))).withColumn("_station", F.struct("station"))
 
 
 def number_station_rows(rows: DataFrame) -> DataFrame:
@@ -63,17 +64,17 @@ def number_station_rows(rows: DataFrame) -> DataFrame:
     Numbering is split so that no task ever holds a whole station: rows are
     hashed by (station, day), numbered within their day, and each day's offset
     comes from a running sum over the per-day counts, which has at most one row
-    per calendar day of the station. `rows` may already carry the `_day` key
-    and be hash-partitioned on (station, _day); the numbering then reuses that
-    partitioning.
+    per calendar day of the station. `rows` may already carry the keys
+    `_station` and `_day` and be hash-partitioned on them; the numbering then
+    reuses that partitioning.
     """
-    keyed = rows if "_day" in rows.columns else _with_day_key(rows).repartition("station", "_day")
-    per_day = keyed.groupBy("station", "_day").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("station").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select("station", "_day", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within_day = Window.partitionBy("station", "_day").orderBy(*[F.col(m).asc_nulls_first() for m in MEASURES])
+    keyed = rows if "_day" in rows.columns else _with_keys(rows).repartition("_station", "_day")
+    per_day = keyed.groupBy("_station", "_day").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_station").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select("_station", "_day", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within_day = Window.partitionBy("_station", "_day").orderBy(*[F.col(m).asc_nulls_first() for m in MEASURES])
     numbered = keyed.withColumn("_k", F.row_number().over(within_day))
-    return numbered.join(offsets, ["station", "_day"]).select(
+    return numbered.join(offsets, ["_station", "_day"]).select(
         (F.col("_offset") + F.col("_k")).cast("long").alias("id"), *TYPED_COLUMNS
     )
 
@@ -89,8 +90,8 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     Rows are hashed once on (station, day); the duplicate removal, the
     per-day numbering and the per-day counts all reuse that partitioning.
     """
-    rows = _with_day_key(lines.select(*typed_columns()))
-    rows = rows.repartition("station", "_day").dropDuplicates([*TYPED_COLUMNS, "_day"])
+    rows = _with_keys(lines.select(*typed_columns()))
+    rows = rows.repartition("_station", "_day").dropDuplicates([*TYPED_COLUMNS, "_station", "_day"])
     return number_station_rows(rows)
 
 

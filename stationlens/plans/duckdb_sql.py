@@ -437,3 +437,78 @@ SELECT capital_id, CAST(year(weather_date) AS INTEGER) AS year, CAST(month(weath
        count(*) AS days, avg(wspd::DOUBLE) AS wspd_mean, max(wpgt) AS wpgt_max,
        count(*) FILTER (WHERE wpgt >= 75) AS gale_days
 FROM daily GROUP BY ALL"""
+
+STATION_DAY_HISTORY_SQL = f"""WITH {_BASE},
+said AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY station, time, landed_at ORDER BY src_file DESC, line_no DESC) AS rn
+  FROM typed_all WHERE time IS NOT NULL) WHERE rn = 1),
+marked AS (SELECT *, lag(row({_M})) OVER w IS DISTINCT FROM row({_M}) OR lag(landed_at) OVER w IS NULL AS starts
+           FROM said WINDOW w AS (PARTITION BY station, time ORDER BY landed_at))
+SELECT station, time, {_M}, landed_at AS valid_from,
+       lead(landed_at) OVER (PARTITION BY station, time ORDER BY landed_at) AS valid_to
+FROM marked WHERE starts"""
+
+
+def _closest(m: str, what: str) -> str:
+    return f"arg_min({what}, row(distance_m, station)) FILTER (WHERE {m} IS NOT NULL AND NOT isnan({m}))"
+
+
+PLACE_DAILY_SERIES_SQL = f"""WITH {_ALL_PAIRS},
+near AS (SELECT p.capital_id, p.distance_m, d.* FROM pairs p JOIN provider_daily d USING (station) WHERE p.distance_m <= 50000)
+SELECT capital_id, time, {", ".join(f"{_closest(m, m)} AS {m}" for m in _MEASURES)},
+       len(list_distinct([{", ".join(_closest(m, "station") for m in _MEASURES)}])) AS stations
+FROM near GROUP BY capital_id, time"""
+
+RECOVER_DAMAGED_LINES_SQL = f"""WITH {_BASE},
+fixed AS (
+  SELECT l.* REPLACE (
+    CASE WHEN regexp_full_match(l.station, '[0-9]{{1,4}}') AND l.station NOT IN (SELECT id FROM station_catalog)
+          AND lpad(l.station, 5, '0') IN (SELECT id FROM station_catalog) THEN lpad(l.station, 5, '0') ELSE l.station END AS station,
+    CASE WHEN regexp_full_match(l.time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} 00:00:00') AND TRY_CAST(l.time[1:10] AS DATE) IS NOT NULL
+         THEN l.time[1:10] ELSE l.time END AS time)
+  FROM landed_obs l),
+repaired AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY station, time ORDER BY landed_at DESC, src_file DESC, line_no DESC) AS rn
+  FROM (SELECT src_file, line_no, landed_at, {_TYPED_SELECT} FROM fixed) WHERE time IS NOT NULL) WHERE rn = 1)
+SELECT r.station, r.time, {", ".join("r." + m for m in _MEASURES)}, r.landed_at AS updated_at
+FROM repaired r LEFT JOIN upserted u ON r.station = u.station AND r.time = u.time
+WHERE u.station IS NULL OR r.landed_at <> u.updated_at OR {" OR ".join(f"r.{m} IS DISTINCT FROM u.{m}" for m in _MEASURES)}"""
+
+_PERIODS = """log AS (
+  SELECT *, lead(looked_up_at) OVER w AS next_at, lag(station) OVER w IS DISTINCT FROM station AS starts
+  FROM (SELECT DISTINCT capital_id, looked_up_at, station FROM station_lookups)
+  WINDOW w AS (PARTITION BY capital_id ORDER BY looked_up_at)),
+periods AS (
+  SELECT capital_id, any_value(station) AS station, min(looked_up_at) AS served_from, arg_max_null(next_at, looked_up_at) AS served_to, count(*) AS lookups
+  FROM (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY capital_id ORDER BY looked_up_at) AS run FROM log)
+  WHERE station IS NOT NULL GROUP BY capital_id, run)"""
+
+STATION_SWITCHES_SQL = f"WITH {_PERIODS} SELECT * FROM periods"
+
+STATION_SWITCH_BIAS_SQL = f"""WITH {_PERIODS},
+switches AS (SELECT * FROM (
+  SELECT capital_id, served_from AS switched_at, lag(station) OVER (PARTITION BY capital_id ORDER BY served_from) AS old_station, station AS new_station
+  FROM periods) WHERE old_station <> new_station),
+days AS (SELECT station, time, {", ".join(f"CAST(CASE WHEN NOT isnan({m}) THEN {m} END AS DECIMAL(20,2)) AS {m}" for m in ("tmax", "tmin", "prcp"))} FROM provider_daily)
+SELECT s.capital_id, s.switched_at, s.old_station, s.new_station, count(n.time) AS shared_days,
+       {", ".join(f"CAST(sum(n.{m} - o.{m}) AS DOUBLE) / nullif(count(n.{m} - o.{m}), 0) AS {m}_shift" for m in ("tmax", "tmin", "prcp"))}
+FROM switches s LEFT JOIN (days o JOIN days n ON n.time = o.time) ON o.station = s.old_station AND n.station = s.new_station
+GROUP BY ALL"""
+
+REFRESH_STATION_LINKS_SQL = """WITH latest AS (
+  SELECT capital_id, arg_max_null(station, looked_up_at) AS new_station FROM station_lookups GROUP BY capital_id),
+listed AS (SELECT DISTINCT TRY_CAST(trim(capital_id) AS BIGINT) AS capital_id, id AS old_station FROM station_links)
+SELECT capital_id, old_station, new_station,
+       CASE WHEN old_station IS NULL THEN 'gained' WHEN new_station IS NULL THEN 'lost' ELSE 'switched' END AS change
+FROM latest LEFT JOIN listed USING (capital_id) WHERE old_station IS DISTINCT FROM new_station"""
+
+WARMING_TRENDS_SQL = f"""WITH {_BASE},
+departures AS (
+  SELECT capital_id, weather_date AS d, tmax::DOUBLE - avg(tmax::DOUBLE) OVER (PARTITION BY capital_id, month(weather_date)) AS departure
+  FROM daily WHERE tmax IS NOT NULL),
+trends AS (
+  SELECT capital_id, count(*) AS days, min(d) AS first_day, max(d) AS last_day, regr_slope(departure, d - DATE '2000-01-01') * 3652.5 AS trend
+  FROM departures GROUP BY capital_id)
+SELECT capital_id, days, first_day, last_day, CASE WHEN days > 1 THEN CASE WHEN abs(trend) < 1e-9 THEN 0 ELSE trend END END AS trend FROM trends"""
+
+ACQUISITION_TOTALS_SQL = f"SELECT count(*) FILTER (WHERE has_data) AS processed_chunks, count(*) AS total_chunks FROM ({CHUNK_COVERAGE_SQL})"

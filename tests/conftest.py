@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["capital_seed", "station_catalog", "station_links", "landed_obs", "provider_daily"]
+TABLES = ["capital_seed", "station_catalog", "station_links", "landed_obs", "provider_daily", "station_lookups"]
 
 
 def data_dir(scale: str = "sf0.01") -> str:
