@@ -26,6 +26,8 @@ AXES = 64
 NEIGHBOURS = 15
 #: Most labelled documents that the model is fitted on; the sent model grows with this alone.
 MOST_LABELLED = 6000
+#: Labelled documents that the driver works on at once.
+FIT_ROWS = 256
 
 
 def term_weights(texts: pa.Array) -> np.ndarray:
@@ -53,12 +55,16 @@ class NeighbourVote:
     """Labelled latent-semantic vectors, and the vote of those nearest to a text."""
 
     def __init__(self, weights: np.ndarray, labels: np.ndarray):
+        """weights may hold half-precision numbers; only a block of rows at a time is widened."""
         self.rarity = np.log((1 + len(weights)) / (1 + np.count_nonzero(weights, axis=0))).astype(np.float32) + 1
-        terms = weights * self.rarity
-        _, axes = np.linalg.eigh(terms.T @ terms)
-        self.axes = np.ascontiguousarray(axes[:, -AXES:], np.float32)
+        blocks = [weights[first : first + FIT_ROWS] for first in range(0, len(weights), FIT_ROWS)]
+        products = np.zeros((weights.shape[1], weights.shape[1]), np.float32)
+        for block in blocks:
+            terms = block * self.rarity
+            products += terms.T @ terms
+        self.axes = np.ascontiguousarray(np.linalg.eigh(products)[1][:, -AXES:])
         self.labels = labels.astype(np.float32)
-        self.vectors = self._unit(terms @ self.axes)
+        self.vectors = np.concatenate([self._unit((block * self.rarity) @ self.axes) for block in blocks])
 
     @staticmethod
     def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -117,8 +123,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LA
     )
     if not found.num_rows:
         return None
-    weights = np.frombuffer(b"".join(found["weights"].to_pylist()), np.float16).reshape(-1, TERMS)
-    return NeighbourVote(weights.astype(np.float32), found["quality"].to_numpy())
+    # All weights are of one length, so the column's own memory is the matrix.
+    column = found["weights"].combine_chunks()
+    weights = np.frombuffer(column.buffers()[2], np.float16)[column.offset * TERMS :][: len(column) * TERMS].reshape(-1, TERMS)
+    return NeighbourVote(weights, found["quality"].to_numpy())
 
 
 def with_quality(docs: DataFrame, model: NeighbourVote | None, into: str = "score") -> DataFrame:
