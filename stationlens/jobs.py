@@ -32,7 +32,7 @@ from stationlens.plans import (
 )
 from stationlens.session import new_output_dir, shared_dir
 from stationlens.sources import landed_csv, landing, yearly
-from stationlens.tables import Inputs
+from stationlens.tables import MEASURES, Inputs
 
 
 def _curated(t: Inputs) -> DataFrame:
@@ -88,6 +88,21 @@ def recover_damaged_lines(spark: SparkSession, root: str, out: str | None = None
     return pipeline.recover_lines(spark, t.landed_obs, t.station_catalog, out)
 
 
+#: The landings that `retract_landings` takes back unless told otherwise: June 2026.
+FAULTY_FROM, FAULTY_UNTIL = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+
+
+def retract_landings(
+    spark: SparkSession, root: str, out: str | None = None, start: dt.datetime = FAULTY_FROM, end: dt.datetime = FAULTY_UNTIL
+) -> DataFrame:
+    """Take a period of faulty landings out of the daily table stored in `out`, made first if there is none; return the days changed."""
+    landed = Inputs(spark, root).landed_obs
+    out = out or new_output_dir(spark, "retract_landings")
+    if yearly.stored_years(spark, out, pipeline.DAILY_TABLE) is None:
+        pipeline.merge_landed_batch(spark, landed, out)
+    return pipeline.retract_landings(spark, landed, start, end, out)
+
+
 def station_day_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write every landed version of each station day with its period of validity; `plans.history.as_of` reads an instant."""
     return pipeline.write_history(spark, Inputs(spark, root).landed_obs, out or new_output_dir(spark, "station_day_history"))
@@ -286,6 +301,10 @@ def warming_trends(spark: SparkSession, root: str) -> DataFrame:
     return climate.warming_trends(_daily(Inputs(spark, root), "tmax"))
 
 
+def typical_year(spark: SparkSession, root: str) -> DataFrame:
+    return climate.typical_year(_daily(Inputs(spark, root), *MEASURES))
+
+
 def degree_days(spark: SparkSession, root: str) -> DataFrame:
     return climate.degree_days(_daily(Inputs(spark, root), "temp"))
 
@@ -429,8 +448,9 @@ def acquire_observations(spark: SparkSession, root: str, out: str | None = None)
     """Land chunk files, the station list and the seed; return the landed rows read back."""
     t = Inputs(spark, root)
     out = out or new_output_dir(spark, "acquire_observations")
-    acquire_flow.acquire(spark, t.capital_seed, t.station_catalog, t.provider_daily, out, resume=False)
-    return acquire_flow.landed_rows(spark, t.capital_seed, out)
+    acquired = acquire_flow.acquire(spark, t.capital_seed, t.station_catalog, t.provider_daily, out, resume=False)
+    # Files of an earlier run whose chunk no longer has data are left out.
+    return acquire_flow.landed_rows(spark, t.capital_seed, out, acquired.covered)
 
 
 def clean_landed_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

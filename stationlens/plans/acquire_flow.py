@@ -65,6 +65,8 @@ def acquire(
     shared_dir(spark)
     # The match is stored, as the chunks, the station list and the coverage all need it.
     matched = acquisition.place_stations(seed, catalog).checkpoint()
+    for (clash,) in matched.groupBy("slug").agg(F.count("*").alias("n")).where("n > 1").select("slug").limit(1).collect():
+        raise ValueError(f"several places would share the landing folder {clash}")
     expected = acquisition.archive_chunk_rows(archive, matched)
     chunks = acquisition.plan_chunks(seed)
     todo = acquisition.stale_chunks(spark, expected, chunks, landing_root) if resume else chunks
@@ -84,9 +86,14 @@ def acquire(
     return Acquisition(landed, *acquisition.report_coverage(coverage), covered)
 
 
-def landed_rows(spark: SparkSession, seed: DataFrame, landing_root: str) -> DataFrame:
-    """The landed chunk files read back, one row per data line, tagged with place and chunk."""
+def landed_rows(spark: SparkSession, seed: DataFrame, landing_root: str, only: DataFrame | None = None) -> DataFrame:
+    """The landed chunk files read back, one row per data line, tagged with place and chunk.
+
+    `only` may name the files that count, by their landing paths in src_file.
+    """
     chunks = acquisition.plan_chunks(seed).select("capital_id", "slug", "y0", "y1", "path")
+    if only is not None:
+        chunks = chunks.join(only.select(F.col("src_file").alias("path")), "path", "left_semi")
     rows = landed_csv.read_landed_typed(spark, landing_root)
     return rows.join(chunks, "path").select(
         "capital_id", "slug", "y0", "y1", "station", "time", *MEASURES

@@ -370,3 +370,35 @@ def warming_trends(daily: DataFrame) -> DataFrame:
         "capital_id", F.col("n").alias("days"), "first_day", "last_day",
         F.when(F.abs(trend) < 1e-9, F.lit(0.0)).otherwise(trend).alias("trend"),
     )
+
+
+#: A year can stand for a month only with so many days that report a temperature.
+TYPICAL_DAYS = 25
+
+
+def typical_year(daily: DataFrame, least_days: int = TYPICAL_DAYS) -> DataFrame:
+    """For each place and calendar month, the days of the year whose temperatures are spread most as usual.
+
+    A year's deviation is the mean distance, over its days, between the share of
+    all years' days that are no warmer and the same share of its own days. The
+    smallest one wins, ties to the earliest year. 29 February is left out. Both
+    shares come from windows over one month of one place.
+    """
+    day, month, year = F.day("weather_date"), F.month("weather_date"), F.year("weather_date")
+    rows = daily.where(F.col("temp").isNotNull() & ~((month == 2) & (day == 29))).select(
+        "capital_id", month.alias("month"), day.alias("day"), year.alias("year"), *MEASURES
+    )
+    every, own = Window.partitionBy("capital_id", "month"), Window.partitionBy("capital_id", "month", "year")
+
+    def counted(w) -> tuple[Column, Column]:
+        """Days no warmer than this one, and all days."""
+        return F.count(F.lit(1)).over(w.orderBy("temp")), F.count(F.lit(1)).over(w)
+
+    (below, n), (own_below, own_n) = counted(every), counted(own)
+    # Whole numbers until the last division, so that equal deviations are equal.
+    ranked = rows.select("*", below.alias("below"), n.alias("n"), own_below.alias("own_below"), own_n.alias("own_n"))
+    apart = F.sum(F.abs(F.col("below") * F.col("own_n") - F.col("own_below") * F.col("n"))).over(own)
+    judged = ranked.where(F.col("own_n") >= least_days).withColumn("deviation", apart / (F.col("n") * F.col("own_n") * F.col("own_n")))
+    best = F.min(F.struct("deviation", "year")).over(every)
+    chosen = judged.withColumn("best", best).where(F.col("year") == F.col("best.year"))
+    return chosen.select("capital_id", "month", "day", "year", "deviation", *MEASURES)

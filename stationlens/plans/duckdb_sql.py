@@ -512,3 +512,21 @@ trends AS (
 SELECT capital_id, days, first_day, last_day, CASE WHEN days > 1 THEN CASE WHEN abs(trend) < 1e-9 THEN 0 ELSE trend END END AS trend FROM trends"""
 
 ACQUISITION_TOTALS_SQL = f"SELECT count(*) FILTER (WHERE has_data) AS processed_chunks, count(*) AS total_chunks FROM ({CHUNK_COVERAGE_SQL})"
+
+RETRACT_LANDINGS_SQL = f"""WITH {_BASE},
+good AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY station, time ORDER BY landed_at DESC, src_file DESC, line_no DESC) AS rn
+  FROM typed_all WHERE time IS NOT NULL AND NOT (landed_at >= '2026-06-01 00:00:00+00' AND landed_at < '2026-07-01 00:00:00+00')) WHERE rn = 1)
+SELECT u.station, u.time, CASE WHEN g.station IS NULL THEN 'removed' ELSE 'restored' END AS change,
+       {", ".join("g." + m for m in _MEASURES)}, g.landed_at AS updated_at
+FROM upserted u LEFT JOIN good g ON u.station = g.station AND u.time = g.time
+WHERE u.updated_at >= '2026-06-01 00:00:00+00' AND u.updated_at < '2026-07-01 00:00:00+00'"""
+
+TYPICAL_YEAR_SQL = f"""WITH {_BASE},
+d AS (SELECT *, month(weather_date) AS month, day(weather_date) AS day, year(weather_date) AS year
+      FROM daily WHERE temp IS NOT NULL AND NOT (month(weather_date) = 2 AND day(weather_date) = 29)),
+shares AS (SELECT capital_id, month, year, cume_dist() OVER (PARTITION BY capital_id, month ORDER BY temp) AS a,
+                  cume_dist() OVER (PARTITION BY capital_id, month, year ORDER BY temp) AS b FROM d),
+years AS (SELECT capital_id, month, year, avg(abs(a - b)) AS deviation FROM shares GROUP BY ALL HAVING count(*) >= 25),
+best AS (SELECT * FROM years QUALIFY row_number() OVER (PARTITION BY capital_id, month ORDER BY round(deviation, 12), year) = 1)
+SELECT capital_id, month, day, year, deviation, {_M} FROM d JOIN best USING (capital_id, month, year)"""

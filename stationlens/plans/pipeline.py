@@ -7,9 +7,10 @@ Parquet instead of re-parsing landed text, and lineage is cut at each stage.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlens.plans import analyses, cleaning, dimensions, history, repairs, report
@@ -193,3 +194,26 @@ def refresh_links(spark: SparkSession, links: DataFrame, lookups: DataFrame, cat
     changes = curated.write_table(lookups_plan.link_changes(links, lookups), out_root, LINK_CHANGES_TABLE)
     curated.write_table(lookups_plan.refreshed_links(links, lookups, catalog), out_root, LINKS_TABLE, files_out=1)
     return spark.read.parquet(changes)
+
+
+RETRACTED_TABLE = "retracted_days"
+
+
+def retract_landings(spark: SparkSession, landed: DataFrame, start: dt.datetime, end: dt.datetime, out_root: str) -> DataFrame:
+    """Take what landed from `start` up to `end` out of the stored daily table; return the days that this changed.
+
+    Each such day gets back what the other landings say, or goes. All other
+    days, and the files of years without such days, stay as they are.
+    """
+
+    def faulty(c: str) -> Column:
+        return (F.col(c) >= F.lit(start)) & (F.col(c) < F.lit(end))
+
+    typed = cleaning.typed_observations(landed).where(F.col("time").isNotNull())
+    stored = yearly.read_years(spark, out_root, DAILY_TABLE, cleaning.UPSERT_STATE_SCHEMA)
+    days = spark.read.parquet(curated.write_table(repairs.retracted_days(typed, stored, faulty), out_root, RETRACTED_TABLE))
+    years = [r.year for r in days.select(F.year("time").alias("year")).distinct().collect()]
+    kept = yearly.read_years(spark, out_root, DAILY_TABLE, cleaning.UPSERT_STATE_SCHEMA, years).where(~faulty("updated_at"))
+    restored = days.where(F.col("change") == "restored").select(*kept.columns)
+    yearly.replace_years(spark, kept.unionByName(restored), years, out_root, DAILY_TABLE)
+    return days.drop("src_file", "line_no")

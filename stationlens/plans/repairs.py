@@ -1,15 +1,17 @@
-"""Winning back observations from lines whose station id or date was damaged on the way.
+"""Corrections to the stored daily table: damaged lines won back, and faulty landings taken back.
 
-Two repairs are safe: a station id that lost its leading zeros, and a date that
-carries a midnight time. Everything else stays as landed.
+Two repairs of a line are safe: a station id that lost its leading zeros, and a
+date that carries a midnight time. Everything else stays as landed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlens.plans.cleaning import merge_versions, typed_observations
+from stationlens.plans.cleaning import merge_versions
 from stationlens.session import sized_broadcast
 from stationlens.tables import MEASURES
 
@@ -50,3 +52,18 @@ def won_days(repaired: DataFrame, daily: DataFrame) -> DataFrame:
     both = new.join(old, ["station", "time"], "left")
     wins = F.col("old").isNull() | ((F.col("rank") > F.col("old_rank")) & ~F.col("new").eqNullSafe(F.col("old")))
     return both.where(wins).select("station", "time", *[F.col(f"new.{m}").alias(m) for m in MEASURES], F.col("new.updated_at").alias("updated_at"))
+
+
+def retracted_days(typed: DataFrame, daily: DataFrame, faulty: Callable[[str], Column]) -> DataFrame:
+    """What the other landings say of each station day that the daily table, as stored, took from a faulty landing.
+
+    `faulty` tells, for a column of landing instants, which are faulty. change
+    is `restored`, or `removed` where no other line holds the day; then the
+    measures and the landing are null. Only lines of these days are compared.
+    """
+    won = daily.where(faulty("updated_at")).select("station", "time")
+    left = merge_versions(typed.where(~faulty("landed_at")).join(won, ["station", "time"], "left_semi"))
+    change = F.when(F.col("landed_at").isNull(), "removed").otherwise("restored").alias("change")
+    return won.join(left, ["station", "time"], "left").select(
+        "station", "time", change, *MEASURES, F.col("landed_at").alias("updated_at"), "src_file", "line_no"
+    )

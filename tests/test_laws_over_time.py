@@ -91,6 +91,23 @@ def test_a_year_without_rows_is_emptied(spark, tmp_path):
     assert {r.station for r in pipeline.daily_table(spark, str(tmp_path)).collect()} == {"00417"}
 
 
+def test_taking_landings_back_restores_what_the_others_say(spark, tmp_path):
+    lines = [
+        line("a", 1, 1, "s", "1999-05-01", "1"), line("a", 2, 1, "s", "2001-05-01", "1"),
+        line("b", 1, 2, "s", "2001-05-01", "2"), line("b", 2, 2, "s", "2001-05-02", "2"), line("b", 3, 2, "s", "2002-05-02", "2"),
+        line("c", 1, 3, "s", "2001-05-03", "3"),
+    ]
+    landed, out = spark.createDataFrame(lines, LANDED), str(tmp_path)
+    pipeline.merge_landed_batch(spark, landed, out)
+    second = [dt.datetime(2026, 1, day, tzinfo=UTC) for day in (2, 3)]
+    found = pipeline.retract_landings(spark, landed, *second, out).orderBy("time").collect()
+    assert [(r.time.isoformat(), r.change, r.tmax and int(r.tmax)) for r in found] == [
+        ("2001-05-01", "restored", 1), ("2001-05-02", "removed", None), ("2002-05-02", "removed", None)
+    ]
+    assert same(pipeline.daily_table(spark, out), cleaning.upsert_observations(landed.where("src_file <> 'b'")))
+    assert pipeline.retract_landings(spark, landed, *second, out).isEmpty()
+
+
 # A folder of landed files -----------------------------------------------------
 
 def landing(root: Path, **observations: str) -> str:

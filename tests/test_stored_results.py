@@ -62,6 +62,24 @@ def test_cleaning_landed_files_leaves_out_chunks_without_data(spark, world, tmp_
     assert curated.read_table(spark, tables, "weather_data").count() == 2
 
 
+def test_acquired_rows_leave_out_chunks_without_data(spark, world, tmp_path):
+    seed, catalog, archive = world
+    root, landing = str(tmp_path / "tables"), str(tmp_path / "landing")
+    seed.write.parquet(f"{root}/capital_seed.parquet")
+    catalog.write.parquet(f"{root}/station_catalog.parquet")
+    archive.write.parquet(f"{root}/provider_daily.parquet")
+    assert jobs.acquire_observations(spark, root, landing).count() == 3
+    archive.where("station = 'a'").write.mode("overwrite").parquet(f"{root}/provider_daily.parquet")
+    assert jobs.acquire_observations(spark, root, landing).count() == 2
+
+
+def test_places_that_would_share_a_folder_stop_the_acquisition(spark, world, tmp_path):
+    seed, catalog, archive = world
+    twice = spark.createDataFrame([(1, "x", "A B", 0.3, 6.7, "xx"), (2, "x", "A_B", 0.3, 6.7, "xx")], seed.schema)
+    with pytest.raises(ValueError, match="share the landing folder A_B"):
+        acquire_flow.acquire(spark, twice, catalog, archive, str(tmp_path))
+
+
 def test_a_rerun_leaves_one_current_table(spark, sf001, tmp_path):
     out = str(tmp_path)
     first, again = (jobs.upsert_observations(spark, sf001, out) for _ in range(2))
