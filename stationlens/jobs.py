@@ -383,6 +383,15 @@ def acquisition_totals(spark: SparkSession, root: str) -> DataFrame:
     return coverage.agg(F.count_if("has_data").alias("processed_chunks"), F.count(F.lit(1)).alias("total_chunks"))
 
 
+def cover_missing_places(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Give every place without observations the closest station that has some, in the tables stored in `out`."""
+    t = Inputs(spark, root)
+    out = out or new_output_dir(spark, "cover_missing_places")
+    if yearly.stored_years(spark, out, pipeline.DAILY_TABLE) is None:
+        pipeline.merge_landed_batch(spark, t.landed_obs, out)
+    return pipeline.cover_places(spark, t.capital_seed, t.station_links, t.station_catalog, t.provider_daily, out)
+
+
 def link_distance_audit(spark: SparkSession, root: str) -> DataFrame:
     t = Inputs(spark, root)
     return acquisition.link_distance_audit(t.station_links, t.capital_seed, t.station_catalog)

@@ -530,3 +530,13 @@ shares AS (SELECT capital_id, month, year, cume_dist() OVER (PARTITION BY capita
 years AS (SELECT capital_id, month, year, avg(abs(a - b)) AS deviation FROM shares GROUP BY ALL HAVING count(*) >= 25),
 best AS (SELECT * FROM years QUALIFY row_number() OVER (PARTITION BY capital_id, month ORDER BY round(deviation, 12), year) = 1)
 SELECT capital_id, month, day, year, deviation, {_M} FROM d JOIN best USING (capital_id, month, year)"""
+
+COVER_MISSING_PLACES_SQL = f"""WITH {_ALL_PAIRS},
+missing AS ({UNLINKED_PLACES_SQL}),
+kept AS (SELECT station, count(*) AS days, min(time) AS first_day, max(time) AS last_day
+         FROM provider_daily WHERE year(time) BETWEEN 1970 AND 2025 GROUP BY station),
+best AS (SELECT * FROM pairs JOIN kept USING (station)
+         QUALIFY row_number() OVER (PARTITION BY capital_id ORDER BY distance_m, station) = 1),
+listed AS (SELECT DISTINCT TRY_CAST(trim(capital_id) AS BIGINT) AS capital_id, id AS old_station FROM station_links)
+SELECT capital_id, old_station, station AS new_station, distance_m, coalesce(days, 0) AS days, first_day, last_day
+FROM missing LEFT JOIN listed USING (capital_id) LEFT JOIN best USING (capital_id)"""

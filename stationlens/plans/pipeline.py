@@ -13,11 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlens.plans import analyses, cleaning, dimensions, history, repairs, report
+from stationlens.plans import acquisition, analyses, cleaning, dimensions, history, places, repairs, report
 from stationlens.plans import lookups as lookups_plan
 from stationlens.session import sized_broadcast
 from stationlens.sources import catalog, curated, landed_csv, yearly
-from stationlens.tables import LINK_COLUMNS, SEED_COLUMNS
+from stationlens.tables import LINK_COLUMNS, MEASURES, SEED_COLUMNS
 
 FACT_TABLE = "weather_data"
 CAPITALS_TABLE = "capitals"
@@ -217,3 +217,32 @@ def retract_landings(spark: SparkSession, landed: DataFrame, start: dt.datetime,
     restored = days.where(F.col("change") == "restored").select(*kept.columns)
     yearly.replace_years(spark, kept.unionByName(restored), years, out_root, DAILY_TABLE)
     return days.drop("src_file", "line_no")
+
+
+COVERED_TABLE = "covered_places"
+
+
+def cover_places(spark: SparkSession, seed: DataFrame, links: DataFrame, catalog: DataFrame, archive: DataFrame, out_root: str) -> DataFrame:
+    """Link each place without observations to the closest station that has some, and load that station's archive.
+
+    Works on the daily table stored under `out_root` and the station list there,
+    or `links` if none is stored. Archive days count as landed before all others,
+    so they fill only what the table lacks. Returns the places with their stations.
+    """
+    stored = curated.latest_version(spark, out_root, LINKS_TABLE)
+    links = links if stored is None else spark.read.parquet(stored)
+    missing = places.unlinked_places(seed, links, daily_table(spark, out_root))
+    found = acquisition.covering_stations(missing, seed, links, catalog, archive)
+    covered = spark.read.parquet(curated.write_table(found, out_root, COVERED_TABLE))
+
+    new = covered.where(F.col("new_station").isNotNull())
+    days = archive.join(sized_broadcast(new.select(F.col("new_station").alias("station")).distinct()), "station", "left_semi")
+    year = F.year("time")
+    days = days.where((year >= acquisition.FIRST_YEAR) & (year <= acquisition.LAST_YEAR)).select(
+        F.lit("").alias("src_file"), F.lit(0).alias("line_no"), F.timestamp_seconds(F.lit(0)).alias("landed_at"),
+        "station", *[F.col(c).cast("string").alias(c) for c in ("time", *MEASURES)],
+    )
+    merge_daily(spark, cleaning.typed_observations(days), out_root)
+    changes = new.select("capital_id", "new_station", F.round("distance_m", 1).alias("new_distance"))
+    curated.write_table(lookups_plan.relinked(links, changes, catalog), out_root, LINKS_TABLE, files_out=1)
+    return covered

@@ -17,6 +17,7 @@ CASES = {
     "station_switch_bias": q.STATION_SWITCH_BIAS_SQL,
     "refresh_station_links": q.REFRESH_STATION_LINKS_SQL,
     "warming_trends": q.WARMING_TRENDS_SQL,
+    "cover_missing_places": q.COVER_MISSING_PLACES_SQL,
     "retract_landings": q.RETRACT_LANDINGS_SQL,
     "typical_year": q.TYPICAL_YEAR_SQL,
     "acquisition_totals": q.ACQUISITION_TOTALS_SQL,

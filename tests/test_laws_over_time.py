@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationlens import jobs
-from stationlens.plans import analyses, cleaning, climate, history, lookups, neighbors, pipeline, report
+from stationlens.plans import analyses, cleaning, climate, history, lookups, neighbors, pipeline, places, report
 from stationlens.sources import catalog, curated, landed_csv
 from stationlens.tables import LINK_COLUMNS, MEASURES, Inputs
 
@@ -222,6 +222,19 @@ def test_a_refreshed_list_has_nothing_left_to_change(spark, tmp_path):
     assert pipeline.refresh_links(spark, links, looked_up, known, str(tmp_path)).isEmpty()
 
 
+def test_covered_places_can_be_analysed(spark, sf001, tmp_path):
+    out, t = str(tmp_path), Inputs(spark, sf001)
+    before = jobs.upsert_observations(spark, sf001, out).cache()
+    before.count()
+    covered = jobs.cover_missing_places(spark, sf001, out).cache()
+    after, links = pipeline.daily_table(spark, out), spark.read.parquet(curated.latest_version(spark, out, pipeline.LINKS_TABLE))
+    still = {r.capital_id for r in places.unlinked_places(t.capital_seed, links, after).collect()}
+    assert still == {r.capital_id for r in covered.where("new_station is null").collect()} and covered.count() > len(still)
+    assert before.exceptAll(after).isEmpty()
+    others = t.station_links.withColumn("place", F.trim("capital_id").cast("long")).join(covered, F.col("place") == covered.capital_id, "left_anti")
+    assert others.select(*links.columns).distinct().exceptAll(links).isEmpty()
+
+
 def test_a_farther_station_changes_no_value(spark):
     seed = spark.createDataFrame([(1, 10.0, 10.0), (2, 10.1, 10.0), (3, None, 10.0)], "id long, lat double, lon double")
     known = stations(spark, ("near", 10.0, 10.01), ("next", 10.0, 10.02), ("far", 10.3, 10.0), ("away", 20.0, 10.0))
