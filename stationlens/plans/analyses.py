@@ -8,6 +8,8 @@ then the place name, then the day) so that every top-10 is deterministic.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,8 +49,10 @@ def contenders(days: DataFrame, measure: str, highest: bool = True, k: int = 10)
     best = values.orderBy(F.desc(measure) if highest else F.asc(measure)).limit(k)
     last = F.min(measure) if highest else F.max(measure)
     bound = best.agg(F.when(F.count(F.lit(1)) == k, last)).scalar()
-    reaches = F.col(measure) >= bound if highest else F.col(measure) <= bound
-    return days.where(F.when(bound.isNull(), True).otherwise(reaches)).distinct()
+    # No measure is worse than this, so rows without one count only where the bound is open.
+    worst = F.lit(Decimal("-99999999.99" if highest else "99999999.99"))
+    value, bound = F.coalesce(measure, worst), F.coalesce(bound, worst)
+    return days.where(value >= bound if highest else value <= bound).distinct()
 
 
 def hottest_days(days: DataFrame, k: int = 10) -> DataFrame:

@@ -26,6 +26,8 @@ FACT_COLUMNS = ["id", *TYPED_COLUMNS]
 # Sort key standing in for a NULL day, below every representable date, so that
 # a station's undated rows are numbered first and can be joined on plain equality.
 _NO_DAY = -(2**31)
+# Stands in for a NULL station; no landed text holds it.
+_NO_STATION = "\u0000"
 
 
 def typed_columns() -> list:
@@ -55,7 +57,7 @@ def curated_rows(landed: DataFrame) -> DataFrame:
 
 def _with_keys(rows: DataFrame) -> DataFrame:
     """Add `_day` and `_station`, which also join where the day or the station is null."""
-    return rows.withColumn("_day", F.coalesce(F.unix_date("time"), F.lit(_NO_DAY))).withColumn("_station", F.struct("station"))
+    return rows.withColumn("_day", F.coalesce(F.unix_date("time"), F.lit(_NO_DAY))).withColumn("_station", F.coalesce("station", F.lit(_NO_STATION)))
 
 
 def number_station_rows(rows: DataFrame) -> DataFrame:

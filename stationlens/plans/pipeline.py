@@ -137,7 +137,9 @@ def merge_daily(spark: SparkSession, typed: DataFrame, out_root: str, gone: Data
 
     `gone` may name station ids whose stored days in these years are removed first.
     """
-    years = [r.year for r in typed.select(F.year("time").alias("year")).distinct().collect()]
+    # A first merge has no earlier years to look for.
+    stored = yearly.stored_years(spark, out_root, DAILY_TABLE)
+    years = [r.year for r in typed.select(F.year("time").alias("year")).distinct().collect()] if stored else []
     current = yearly.read_years(spark, out_root, DAILY_TABLE, cleaning.UPSERT_STATE_SCHEMA, years)
     if gone is not None:
         current = current.join(sized_broadcast(gone), "station", "left_anti")
