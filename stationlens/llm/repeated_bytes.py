@@ -2,19 +2,21 @@
 
 Equal long strings hold the same smallest hash of their short pieces, so places
 are grouped by such pieces first, and only groups with several places go on.
-Where whole surroundings are equal nothing needs sorting. For the rest, the
-suffixes of the surroundings are ranked with a difference cover, and neighbours
-in that order that agree over the whole length are repeats.
+Where whole surroundings are equal nothing needs sorting. Groups too large for
+one task are split by longer and longer pieces. For the rest, the suffixes of
+the surroundings are ranked with a difference cover, and neighbours in that order
+that agree over the whole length are repeats.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlens.llm.repeated_passages import _rolling
@@ -26,8 +28,11 @@ PIECE = 64
 CORES = 4
 #: Surroundings are ranked together in blocks of about so many bytes; those of one piece stay together.
 BLOCK_BYTES = 1 << 18
+#: Pieces with more surroundings than this are split into longer ones.
+MOST_TOGETHER = 1000
+PARTS = 4
 _BASE = 0x9E3779B97F4A7C15
-_SURROUNDINGS = "piece long, text_key long, start int, at int, inner boolean, bytes binary"
+_SURROUNDINGS = "piece long, large boolean, text_key long, start int, at int, bytes binary"
 _PLACE = "piece long, text_key long, place int, around long"
 
 
@@ -40,7 +45,7 @@ def _piece_hashes(raw: np.ndarray) -> np.ndarray:
 
 
 def _places(docs: DataFrame, length: int) -> DataFrame:
-    """Places whose piece has the smallest hash of a string of this length, with a hash of all such strings' bytes."""
+    """Places whose piece has the smallest hash of a string of this length, with a hash of all such strings' bytes and its place among them."""
     width = length - PIECE + 1
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,7 +69,7 @@ def _places(docs: DataFrame, length: int) -> DataFrame:
                 powers[0] = inverse[0] = 1
                 powers, inverse = np.multiply.accumulate(powers), np.multiply.accumulate(inverse)
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix((raw.astype(np.uint64) + np.uint64(1)) * np.uint64(_BASE)) * powers[:-1])])
-                around = mix((sums[end] - sums[begin]) * inverse[begin] + (end - begin).astype(np.uint64))
+                around = mix((sums[end] - sums[begin]) * inverse[begin] + (end - begin + ((at - begin) << 32)).astype(np.uint64))
                 keys = batch["text_key"][first:last].to_numpy()[row[at]]
                 columns = (hashes[at].view(np.int64), keys, (at - bounds[row[at]]).astype(np.int32), around.view(np.int64))
                 yield pa.record_batch([*map(pa.array, columns)], names=["piece", "text_key", "place", "around"])
@@ -103,12 +108,12 @@ def _sorted_repeats(pieces: DataFrame, length: int) -> DataFrame:
         ends = ((at - k * step, at + PIECE + (CORES - 1 - k) * step) for k in range(CORES))
         return [hash((k, text[begin:end])) for k, (begin, end) in enumerate(ends) if begin >= 0 and end <= len(text)]
 
-    def search(rows: list[tuple[int, int, int, bool, bytes]]) -> Iterator[pa.RecordBatch]:
-        own = [cores(at, text) for _, _, at, _, text in rows]
+    def search(rows: list[tuple[int, int, int, bytes]]) -> Iterator[pa.RecordBatch]:
+        own = [cores(at, text) for _, _, at, text in rows]
         seen = Counter(core for each in own for core in each)
-        rows = [row for row, each in zip(rows, own, strict=True) if row[3] or any(seen[core] > 1 for core in each)]
+        rows = [row for row, each in zip(rows, own, strict=True) if any(seen[core] > 1 for core in each)]
         if rows:
-            yield ranked([(key, start, text) for key, start, _, _, text in rows])
+            yield ranked([(key, start, text) for key, start, _, text in rows])
 
     def ranked(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
         order, same = _repeats_in([r[2] for r in rows], length)
@@ -127,10 +132,10 @@ def _sorted_repeats(pieces: DataFrame, length: int) -> DataFrame:
         return pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["text_key", "first", "end"])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple[int, int, int, bool, bytes]] = []
+        rows: list[tuple[int, int, int, bytes]] = []
         size, piece = 0, None
         for batch in batches:
-            for own, *row in zip(*(batch[c].to_pylist() for c in ("piece", "text_key", "start", "at", "inner", "bytes")), strict=True):
+            for own, *row in zip(*(batch[c].to_pylist() for c in ("piece", "text_key", "start", "at", "bytes")), strict=True):
                 if own != piece and size > BLOCK_BYTES:
                     yield from search(rows)
                     rows, size = [], 0
@@ -142,6 +147,43 @@ def _sorted_repeats(pieces: DataFrame, length: int) -> DataFrame:
     return pieces.repartition("piece").sortWithinPartitions("piece").mapInArrow(find, "text_key long, first long, end long")
 
 
+def _split(pieces: DataFrame, length: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Surroundings in groups that fit one task, and the spans found to repeat on the way.
+
+    A string of the wanted length has from low to high bytes before its piece.
+    Cut into parts, that range gives longer pieces: what all strings of a part
+    hold. Surroundings that are equal over a whole part repeat there, and one of
+    them stands for all from then on. A part of one place has only equal ones, so
+    every group gets small.
+    """
+    reach, fitting, spans = length - PIECE, [], []
+    columns = ["piece", "text_key", "start", "at", "bytes"]
+    pieces = pieces.select(*columns, F.lit(0).alias("low"), F.lit(reach).alias("high"))
+    step = reach + 1
+    while step > 1:
+        step = -(-step // PARTS)
+        lows = F.sequence("low", "high", F.lit(step))
+        parts = pieces.withColumn("low", F.explode(lows)).withColumn("high", F.least(F.col("high"), F.col("low") + step - 1))
+        after = F.octet_length("bytes") - F.col("at") - PIECE
+        parts = parts.where((F.col("at") >= F.col("low")) & (after >= reach - F.col("high")))
+        core = F.substring("bytes", F.col("at") - F.col("low") + 1, F.col("low") + PIECE + reach - F.col("high"))
+        skipped = F.greatest(F.col("at") - F.col("high"), F.lit(0))
+        own = F.substring("bytes", skipped + 1, F.col("at") - skipped + PIECE + reach - F.col("low"))
+        parts = parts.select(
+            F.xxhash64("piece", "low", core).alias("piece"), "text_key", (F.col("start") + skipped).alias("start"), (F.col("at") - skipped).alias("at"), own.alias("bytes"), "low", "high"
+        )
+        parts = parts.where(F.octet_length("bytes") >= length).withColumn("around", F.xxhash64("at", "bytes")).checkpoint()
+        kinds = parts.groupBy("piece", "around").agg(F.min(F.struct("text_key", "start", "at", "low", "high", "bytes")).alias("model"), F.max(F.struct("text_key", "start")).alias("last"))
+        kinds = kinds.withColumn("repeats", F.struct("model.text_key", "model.start") != F.col("last")).checkpoint()
+        equal = parts.join(kinds.where("repeats").select("piece", "around"), ["piece", "around"])
+        spans.append(equal.select("text_key", F.col("start").cast("long").alias("first"), (F.col("start") + F.octet_length("bytes")).cast("long").alias("end")))
+        groups = kinds.groupBy("piece").agg(F.count("*").alias("kinds")).where("kinds > 1")
+        kinds = kinds.join(groups, "piece").select("piece", "model.*", "kinds")
+        fitting.append(kinds.where(F.col("kinds") <= MOST_TOGETHER).select(columns))
+        pieces = kinds.where(F.col("kinds") > MOST_TOGETHER).drop("kinds")
+    return reduce(DataFrame.union, fitting), spans
+
+
 def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     """Byte spans (text_key, first, end) covered by strings of this length that also start elsewhere.
 
@@ -153,16 +195,17 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
 
     places = _places(docs, length).repartition("piece")
     spot = F.struct("text_key", "place")
-    groups = places.groupBy("piece").agg(F.min(spot).alias("low"), F.max(spot).alias("high"), F.min("around").alias("one"), F.max("around").alias("other"))
-    several = places.join(groups.where("low != high"), "piece").select("piece", "text_key", "place", "around", (F.col("one") == F.col("other")).alias("alike")).distinct().checkpoint()
-    # Equal surroundings that begin at different places repeat as a whole; one of each kind is enough to compare with the others.
-    begin = F.struct("text_key", F.greatest(F.col("place") - (width - 1), F.lit(0)).alias("begin"))
-    kinds = several.groupBy("piece", "around").agg(F.min(spot).alias("model"), (F.min(begin) != F.max(begin)).alias("repeats"), (F.min("place") != F.max("place")).alias("inner"), F.first("alike").alias("alike"))
+    groups = places.groupBy("piece").agg(
+        F.min(spot).alias("low"), F.max(spot).alias("high"), (F.min("around") == F.max("around")).alias("alike"), (F.count("*") > MOST_TOGETHER).alias("large")
+    )
+    several = places.join(groups.where("low != high"), "piece").select("piece", "text_key", "place", "around", "alike", "large").distinct().checkpoint()
+    # Equal surroundings repeat as a whole; one of each kind is enough to compare with the others.
+    kinds = several.groupBy("piece", "around").agg(F.min(spot).alias("model"), (F.count("*") > 1).alias("repeats"), F.first("alike").alias("alike"), F.first("large").alias("large"))
     whole = several.join(kinds.where("repeats").select("piece", "around"), ["piece", "around"])
     whole = whole.join(texts.select("text_key", "size"), "text_key").select(
         "text_key", F.greatest(F.col("place") - (width - 1), F.lit(0)).cast("long").alias("first"), F.least(F.col("place") + length, F.col("size")).alias("end")
     )
-    models = kinds.where("not alike or not repeats").select("piece", "model.text_key", "model.place", (F.col("inner") & ~F.col("repeats")).alias("inner"))
+    models = kinds.where("not alike").select("piece", "large", "model.text_key", "model.place")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,13 +213,24 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
             starts = np.maximum(batch["place"].to_numpy() - width + 1, 0)
             ends = np.minimum(batch["place"].to_numpy() + length, np.diff(bounds))
             parts = [raw[b + s : b + e].tobytes() for b, s, e in zip(bounds[:-1], starts, ends, strict=True)]
-            columns = [batch["piece"], batch["text_key"], pa.array(starts, pa.int32()), pa.array(batch["place"].to_numpy() - starts, pa.int32()), batch["inner"], pa.array(parts, pa.binary())]
-            yield pa.record_batch(columns, names=["piece", "text_key", "start", "at", "inner", "bytes"])
+            columns = [batch["piece"], batch["large"], batch["text_key"], pa.array(starts, pa.int32()), pa.array(batch["place"].to_numpy() - starts, pa.int32()), pa.array(parts, pa.binary())]
+            yield pa.record_batch(columns, names=["piece", "large", "text_key", "start", "at", "bytes"])
 
     # One document stands for all that have its text.
     models = models.join(texts.select("text_key", F.col("keeper").alias("doc_id")), "text_key")
-    pieces = docs.join(models, ["text_key", "doc_id"]).select("piece", "text_key", "place", "inner", "text").mapInArrow(cut, _SURROUNDINGS)
-    return copies.union(whole).union(_sorted_repeats(pieces, length))
+    pieces = docs.join(models, ["text_key", "doc_id"]).select("piece", "large", "text_key", "place", "text").mapInArrow(cut, _SURROUNDINGS).checkpoint()
+    parts, equal = _split(pieces.where("large"), length)
+    fitting = pieces.where("not large").select(parts.columns).union(parts)
+    return reduce(DataFrame.union, [copies, whole, *equal, _sorted_repeats(fitting, length)])
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """Each text's spans as one array, those that overlap or touch as one."""
+    by_text = Window.partitionBy("text_key").orderBy("first", "end")
+    spans = spans.withColumn("before", F.max("end").over(by_text.rowsBetween(Window.unboundedPreceding, -1)))
+    spans = spans.withColumn("run", F.sum((F.coalesce("before", F.lit(-1)) < F.col("first")).cast("int")).over(by_text.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = spans.groupBy("text_key", "run").agg(F.min("first").alias("first"), F.max("end").alias("end"))
+    return runs.groupBy("text_key").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
 
 
 def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -188,7 +242,7 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     shared_dir(docs.sparkSession)
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     docs = docs.withColumn("text_key", F.xxhash64("text"))
-    spans = repeated_spans(docs, length).groupBy("text_key").agg(F.collect_set(F.struct("first", "end")).alias("spans"))
+    spans = _merged(repeated_spans(docs, length))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

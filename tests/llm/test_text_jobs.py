@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -68,24 +69,40 @@ def test_suffix_ranks_hold_for_large_symbols():
         assert np.argsort(suffixes.suffix_ranks(text)).tolist() == order
 
 
-def test_repeated_bytes_equal_brute_force(docs, empty):
-    texts = [(r.text or "").encode() for r in docs.collect()]
-    starts: dict[bytes, int] = {}
-    for text in texts:
-        for i in range(len(text) - 199):
-            starts[text[i : i + 200]] = starts.get(text[i : i + 200], 0) + 1
-    want = []
+def without_repeated_strings(texts: list[bytes], length: int = 200) -> list[tuple[int, int, str]]:
+    """By brute force: each text's size, how many bytes go, and a digest of the rest."""
+    starts = Counter(text[i : i + length] for text in texts for i in range(len(text) - length + 1))
+    out = []
     for text in texts:
         gone = np.zeros(len(text), bool)
-        for i in range(len(text) - 199):
-            if starts[text[i : i + 200]] > 1:
-                gone[i : i + 200] = True
-        want.append((len(text), int(gone.sum()), hashlib.sha256(np.frombuffer(text, np.uint8)[~gone].tobytes()).hexdigest()))
+        for i in range(len(text) - length + 1):
+            if starts[text[i : i + length]] > 1:
+                gone[i : i + length] = True
+        out.append((len(text), int(gone.sum()), hashlib.sha256(np.frombuffer(text, np.uint8)[~gone].tobytes()).hexdigest()))
+    return sorted(out)
+
+
+def test_repeated_bytes_equal_brute_force(docs, empty):
+    want = without_repeated_strings([(r.text or "").encode() for r in docs.collect()])
     got = [(r.n_bytes, r.n_removed, r.kept_sha256) for r in repeated_bytes.repeated_bytes_report(docs).collect()]
-    assert sorted(got) == sorted(want)
+    assert sorted(got) == want
     assert repeated_bytes.repeated_bytes_report(empty).count() == 0
 
 
+def test_a_passage_in_thousands_of_contexts_is_removed_from_all(spark):
+    # Made-up texts around one passage; some cut it short, and some share a little more of what is around it.
+    passage, before, after = prose(60, 21), prose(40, 22), prose(40, 23)
+    texts = []
+    for i in range(3000):
+        left, right = (int(n) for n in np.random.default_rng(i).choice([0, 0, 0, 3, 40, 90], 2))
+        middle = before[len(before) - left :] + passage[i % 7 * 8 if i % 5 == 0 else 0 :] + after[:right]
+        texts.append(f"{prose(8, 20_000 + i)} {i}{middle}{i} {prose(8, 30_000 + i)}")
+    texts += [texts[0], "x" * 330, "x" * 331, "xy" * 160, "x" * 100_000]
+    rows = spark.createDataFrame([(i, t, 0.0) for i, t in enumerate([*texts, texts[1]])] + [(1, texts[1], 0.0)], DOCS).repartition(4)
+    got = [(r.n_bytes, r.n_removed, r.kept_sha256) for r in repeated_bytes.repeated_bytes_report(rows).collect()]
+    assert sorted(got) == without_repeated_strings([t.encode() for t in [*texts, texts[1], texts[1]]])
+
+
 def test_repeated_passages_cover_shared_text(docs, empty):
     found = {r.doc_id: (r.first_word, r.end_word) for r in repeated_passages.repeated_passages(docs).collect()}
     assert found[0] == found[1] == (0, 120) and found[4] == (70, 190) and found[2] is not None
