@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -194,6 +195,44 @@ def test_personal_data_spans_and_redaction(spark, empty):
     assert personal_data.personal_data_report(empty).count() == 0
 
 
+def plain_spans(text: str) -> list[tuple[int, int, int]]:
+    """Personal data by plain patterns: start, kind and end."""
+    byte_parts = r"[0-9]+(?:\.[0-9]+){3}"
+    patterns = (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", byte_parts, r"[0-9](?:[ -]?[0-9])+", r"\+[0-9][ ().0-9-]+[0-9]")
+
+    def valid(kind: int, found: str) -> bool:
+        digits = [int(c) for c in found if c.isdigit()]
+        if kind == 2:
+            doubled = sum(sum(divmod(2 * d, 10)) for d in digits[-2::-2])
+            return 12 <= len(digits) <= 19 and (sum(digits[-1::-2]) + doubled) % 10 == 0
+        return [True, all(int(part) <= 255 for part in found.split(".")) if kind == 1 else True, True, 9 <= len(digits) <= 15][kind]
+
+    return sorted((m.start(), kind, m.end()) for kind, pattern in enumerate(patterns) for m in re.finditer(pattern, text) if valid(kind, m.group()))
+
+
+def test_personal_data_equals_plain_patterns(spark):
+    # Made-up numbers and addresses, put together at random.
+    parts = ["+", "1", "23", "4111 1111", " 1111-1111", "10.0.", "0.7", ".", "@", "a.b", "é", "\u0001", "\u0003", " ", "\n", "(55)", "mail.example", "-", "x", "😀"]
+    texts = ["".join(np.random.default_rng(i).choice(parts, n)) for n in (5, 40, 3000) for i in range(60 if n < 3000 else 6)]
+    texts.append(" x ".join(str(4_000_000 + i) for i in range(40_000)))
+    rows = spark.createDataFrame([(i, t, 0.0) for i, t in enumerate(texts)], DOCS).repartition(8)
+    judge = personal_data.SpanJudge([1.0], [1.0], 0.5)
+    for row in personal_data.personal_spans(rows, judge).collect():
+        strict = [(s["start"], s["kind"], s["end"]) for s in row.strict_spans]
+        assert strict == plain_spans(row.text)
+        covered = np.zeros(len(row.text) + 1, bool)
+        for start, _, end in strict:
+            covered[start:end] = True
+        assert not any(covered[s["start"] : s["end"]].any() for s in row.added_spans)
+    for row in personal_data.redact(rows).collect():
+        want, at = "", 0
+        for start, kind, end in plain_spans(texts[row.doc_id]):
+            if start >= at:
+                want += texts[row.doc_id][at:start] + f"[{personal_data.KINDS[kind].upper()}]"
+            at = max(at, end)
+        assert row.text == want + texts[row.doc_id][at:]
+
+
 def test_secret_spans_and_field(spark, empty):
     # Made-up secrets.
     texts = [f'{prose(30, i)} password = "s3cr{i}tva1ue{i}" {prose(30, i + 99)}' for i in range(30)] + [prose(60, i) for i in range(30)]
