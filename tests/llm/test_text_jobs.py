@@ -111,6 +111,20 @@ def test_repeated_passages_cover_shared_text(docs, empty):
     assert repeated_passages.repeated_passages(empty).count() == 0
 
 
+def test_a_line_in_all_texts_hides_no_passage(spark):
+    # Made-up pairs of texts that share 50 words, 30 of them in every text.
+    line = prose(30, 50)
+    texts = []
+    for i in range(300):
+        rest = prose(20, 40_000 + i).split()
+        cut = i % 21
+        passage = " ".join([*rest[:cut], line, *rest[cut:]])
+        texts += [f"{prose(40, 50_000 + 2 * i + k)} {passage} {prose(40, 60_000 + 2 * i + k)}" for k in range(2)]
+    rows = spark.createDataFrame([(i, t, 0.0) for i, t in enumerate(texts)], DOCS).repartition(4)
+    found = {r.doc_id for r in repeated_passages.repeated_passages(rows).collect() if r.first_word <= 40 and r.end_word >= 90}
+    assert sum({2 * i, 2 * i + 1} <= found for i in range(300)) >= 0.97 * 300
+
+
 def test_near_duplicates_share_a_class(docs, empty):
     classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
     assert classes[0] == classes[1] == classes[2] == 0 and classes[3] == 3 and classes[4] == 4
