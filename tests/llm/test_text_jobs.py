@@ -247,6 +247,13 @@ def test_personal_data_equals_plain_patterns(spark):
         assert row.text == want + texts[row.doc_id][at:]
 
 
+def test_personal_data_counts_each_kind_by_itself(spark):
+    # Made-up addresses.
+    rows = spark.createDataFrame([(1, "a@mail.example b@mail.example 10.0.0.1 c@mail.example", 0.0), (2, None, 0.0)], DOCS)
+    counts = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in personal_data.personal_data_report(rows).collect()}
+    assert counts == {1: (3, 1, 0, 0), 2: (0, 0, 0, 0)}
+
+
 def test_secret_spans_and_field(spark, empty):
     # Made-up secrets.
     texts = [f'{prose(30, i)} password = "s3cr{i}tva1ue{i}" {prose(30, i + 99)}' for i in range(30)] + [prose(60, i) for i in range(30)]
