@@ -254,6 +254,14 @@ def test_personal_data_counts_each_kind_by_itself(spark):
     assert counts == {1: (3, 1, 0, 0), 2: (0, 0, 0, 0)}
 
 
+def test_secrets_count_each_kind_by_itself(spark):
+    # Made-up keys.
+    key = "0123456789abcdef" * 2
+    rows = spark.createDataFrame([(1, f"{key} {key} AKIA{'X7' * 10} {key}", 0.0), (2, None, 0.0)], DOCS)
+    counts = {r.doc_id: (r.n_assign, r.n_access, r.n_hex) for r in secret_spans.secrets_report(rows).collect()}
+    assert counts == {1: (0, 1, 3), 2: (0, 0, 0)}
+
+
 def test_secret_spans_and_field(spark, empty):
     # Made-up secrets.
     texts = [f'{prose(30, i)} password = "s3cr{i}tva1ue{i}" {prose(30, i + 99)}' for i in range(30)] + [prose(60, i) for i in range(30)]
