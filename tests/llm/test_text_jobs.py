@@ -195,6 +195,13 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert len(got) == 30
 
 
+def test_spread_queries_are_not_broadcast(spark):
+    rows = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(200)], "vec_id long, embedding array<float>")
+    found = nearest_vectors.nearest_vectors(rows, F.col("vec_id") % 50 == 0, tile_rows=16)
+    assert len(found.collect()) == 20
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_personal_data_spans_and_redaction(spark, empty):
     # Made-up personal data.
     text = "mail a.b@mail.example.com, ip 10.0.0.300 or 10.0.0.30, card 4111 1111 1111 1111, call +1 (555) 010-9999."
