@@ -216,6 +216,15 @@ def test_personal_data_spans_and_redaction(spark, empty):
     assert personal_data.personal_data_report(empty).count() == 0
 
 
+def test_all_proposals_take_part_in_the_fit(spark):
+    # Made-up numbers.
+    texts = [" x ".join(str(4_000_000 + i) for i in range(25_000)), "call +1 (555) 010-9999", None]
+    rows = spark.createDataFrame([(i, t, 0.0) for i, t in enumerate(texts)], DOCS)
+    table = personal_data.labelled_proposals(rows)
+    counts = {r.label: r.n for r in table.groupBy("label").agg(F.sum("weight").alias("n")).collect()}
+    assert counts == {0.0: 25_000, 1.0: 1} and table.count() < 20
+
+
 def plain_spans(text: str) -> list[tuple[int, int, int]]:
     """Personal data by plain patterns: start, kind and end."""
     byte_parts = r"[0-9]+(?:\.[0-9]+){3}"
