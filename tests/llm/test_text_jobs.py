@@ -225,6 +225,22 @@ def test_all_proposals_take_part_in_the_fit(spark):
     assert counts == {0.0: 25_000, 1.0: 1} and table.count() < 20
 
 
+def test_trees_and_threshold_come_from_all_proposals(spark, monkeypatch):
+    fitted = []
+
+    class Recorder(personal_data.GBTClassifier):
+        def fit(self, rows):
+            fitted.append(rows.agg(F.sum("weight")).first()[0])
+            return super().fit(rows)
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Recorder)
+    # Made-up numbers.
+    texts = [f"call +1 (555) 010-{i:04} now, order {5_550_000 + i} is here" for i in range(40)]
+    judge = personal_data.fit_judge(spark.createDataFrame([(i, t, 0.0) for i, t in enumerate(texts)], DOCS))
+    assert judge is not None
+    assert fitted[0] + fitted[1] == 80 and fitted[2] == 80
+
+
 def plain_spans(text: str) -> list[tuple[int, int, int]]:
     """Personal data by plain patterns: start, kind and end."""
     byte_parts = r"[0-9]+(?:\.[0-9]+){3}"
