@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from stationlens import jobs
-from stationlens.tables import MEASURES
+from stationlens.plans import cleaning
+from stationlens.tables import MEASURES, Inputs
 
 LAZY_JOBS = [
     "read_landed_observations", "typed_observations", "upsert_observations", "quarantine_bad_rows",
@@ -96,3 +97,11 @@ def test_large_estimate_side_is_materialised_then_broadcast(spark, sf001, monkey
     # The per-file side now reads checkpointed rows instead of re-scanning the landing.
     assert p.count("landed_obs.parquet") == 1
     assert rows.count() == landing.keep_latest_landing(landed).count()
+
+
+def test_merged_lines_are_dealt_out_before_they_are_sorted(spark, sf001):
+    merged = cleaning.merge_versions(cleaning.typed_observations(Inputs(spark, sf001).landed_obs))
+    # The plan reads from the result down to the scan.
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert max(plan.rindex("Aggregate"), plan.rindex("Sort [")) < plan.index("Exchange hashpartitioning")
