@@ -6,7 +6,7 @@ import hashlib
 import os
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, islice, product
 
 import numpy as np
 import pyarrow as pa
@@ -333,3 +333,14 @@ def test_texts_without_terms_get_the_labels_mean(spark):
     scores = {r.doc_id: r.score for r in quality.with_quality(rows, quality.fit_quality(rows, labels)).collect()}
     assert len(scores) == 64 and all(0 <= score <= 1 for score in scores.values())
     assert [scores[i] for i in range(60, 64)] == [0.25] * 4
+
+
+def test_an_encoder_keeps_a_bounded_number_of_fragments():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = bpe.FragmentEncoder(file.read())
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = ["".join(w) for w in islice(product(letters, repeat=4), 300_000)]
+    for first in range(0, len(words), 20_000):
+        text = " ".join(["often", *words[first : first + 20_000]])
+        assert encoder.encode([text])[0] == np.array(encoder.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert sum(len(kept) for kept in vars(encoder).values() if isinstance(kept, dict)) < 250_000
