@@ -125,6 +125,15 @@ def test_a_line_in_all_texts_hides_no_passage(spark):
     assert sum({2 * i, 2 * i + 1} <= found for i in range(300)) >= 0.97 * 300
 
 
+def test_all_texts_of_a_small_group_meet(spark):
+    # Made-up windows: in the middle of a group of five, two texts agree under a second hash as well.
+    reach = repeated_passages._reach(50)
+    spot = (100 * reach + 60) * reach + 60
+    windows = [(8, key, spot, 0) for key in range(1, 6)] + [(9, key, spot, 0) for key in (2, 4)] + [(9, key, spot, 0) for key in (0, 7)]
+    pairs = repeated_passages._fitting(spark.createDataFrame(windows, "signature long, text_key long, spot long, beside int"), 50)
+    assert {(r.text_key, r.other_key, r.first, r.last) for r in pairs.collect()} == {(2, 4, 40, 160)}
+
+
 def test_near_duplicates_share_a_class(docs, empty):
     classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
     assert classes[0] == classes[1] == classes[2] == 0 and classes[3] == 3 and classes[4] == 4
