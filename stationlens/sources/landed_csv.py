@@ -10,7 +10,6 @@ file names pass through the driver, never rows.
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,6 @@ TYPED_SCHEMA = T.StructType(
     + [T.StructField(m, T.DoubleType()) for m in MEASURES]
 )
 LANDING_GLOB = "weather_result/*/*.csv"
-RENAMES_AT_ONCE = 16
 
 
 def _staging(root: str) -> str:
@@ -56,14 +54,11 @@ def land_chunks(spark: SparkSession, rows: DataFrame, landing_root: str) -> int:
         .csv(staging)
     )
     parts: dict[str, list[str]] = {}
-    for path in files.list_files(spark, staging):
-        folder, name = path.rsplit("/", 2)[1:]
-        if folder.startswith("_target=") and name.endswith(".csv"):
-            parts.setdefault(unquote(folder.split("=", 1)[1]), []).append(path)
+    for path in files.matching(spark, f"{staging}/_target=*/*.csv"):
+        parts.setdefault(unquote(path.rsplit("/", 2)[1].split("=", 1)[1]), []).append(path)
     for target, paths in parts.items():
         _only_one(paths, target)
-    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
-        list(pool.map(lambda target: files.move_file(spark, parts[target][0], f"{landing_root.rstrip('/')}/{target}"), parts))
+    files.move_files(spark, {paths[0]: f"{landing_root.rstrip('/')}/{target}" for target, paths in parts.items()})
     files.remove_own(spark, staging)
     return len(parts)
 

@@ -7,7 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from stationlens.sources import landed_csv
+from stationlens.sources import files, landed_csv
 from stationlens.streaming import landed as stream
 from stationlens.tables import MEASURES
 
@@ -29,6 +29,19 @@ def test_a_low_record_limit_loses_no_landed_line(spark, lines, tmp_path):
     assert spark.read.option("header", True).csv(str(tmp_path / "stations.csv")).count() == 40
 
 
+def test_more_landed_files_need_no_more_file_system_lookups(spark, lines, tmp_path, monkeypatch):
+    lookups, find = [], files._fs
+    monkeypatch.setattr(files, "_fs", lambda spark, path: lookups.append(path) or find(spark, path))
+    counts = []
+    for n in (2, 12):
+        lookups.clear()
+        place = F.concat(F.lit("weather_result/A b/output-"), F.dayofyear("time") % n, F.lit(".csv"))
+        assert landed_csv.land_chunks(spark, lines.withColumn("path", place), str(tmp_path / str(n))) == n
+        counts.append(len(lookups))
+        assert landed_csv.read_landed_files(spark, str(tmp_path / str(n))).count() == 40
+    assert counts[0] == counts[1]
+
+
 def test_a_value_in_the_neighbouring_cell_changes_the_checksum(lines):
     left = lines.withColumn("tmax", F.lit("7.0")).withColumn("tmin", F.lit(None).cast("string"))
     right = lines.withColumn("tmin", F.lit("7.0")).withColumn("tmax", F.lit(None).cast("string"))
