@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlens.plans import climate, neighbors
-from stationlens.session import shared_dir
+from stationlens.session import shared_dir, sized_broadcast
 
 TRAIN_END = "2019-12-31"
 TEST_START = "2020-01-01"
@@ -198,8 +198,10 @@ def anomaly_detection(daily: DataFrame, catalog: DataFrame, min_history: int = H
     own = judged.select("station", "time", F.inline(F.array_compact(F.array(*flags))))
 
     reported = daily.where(F.col("tmax").isNotNull()).select("station", "time", _d("tmax").alias("tmax"))
+    # Most catalog stations may have no days here: only neighbours that have some multiply a station's rows.
+    heard = catalog.join(daily.select(F.col("station").alias("id")).distinct(), "id", "left_semi")
     around = (
-        reported.join(neighbors.station_pairs(catalog), "station")
+        reported.join(sized_broadcast(neighbors.station_pairs(heard)), "station")
         .join(reported.select(F.col("station").alias("donor"), "time", F.col("tmax").alias("n_tmax")), ["donor", "time"])
         .groupBy("station", "time", "tmax")
         .agg(F.avg("n_tmax").alias("n_mean"))

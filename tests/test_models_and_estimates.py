@@ -165,6 +165,19 @@ def test_each_anomaly_rule_on_built_rows(spark):
     assert got[("A", dt.date(2003, 3, 3), "tmax", "neighbours")] == 15.0
 
 
+def test_only_stations_with_days_are_paired_as_neighbours(spark, upserted, monkeypatch):
+    # Made-up catalog: A and B report, the silent stations around them never do.
+    catalog = spark.createDataFrame(
+        [(name, 50.0 + i / 100, 10.0) for i, name in enumerate(["A", "B", *(f"silent {n}" for n in range(8))])],
+        "id string, latitude double, longitude double",
+    )
+    paired, pairs = [], neighbors.station_pairs
+    monkeypatch.setattr(neighbors, "station_pairs", lambda stations: paired.append(stations) or pairs(stations))
+    days = upserted.limit(1).drop("station").crossJoin(catalog.where("id in ('A', 'B')").select(F.col("id").alias("station")))
+    modeling.anomaly_detection(days, catalog)
+    assert {r["id"] for r in paired[0].collect()} == {"A", "B"}
+
+
 def test_forecast_without_history_keeps_the_last_value(spark):
     rows = [("A", dt.date(2021, 5, d), 12.0) for d in range(1, 5)]
     daily = spark.createDataFrame(rows, "station string, time date, tmax double")
